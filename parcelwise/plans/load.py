@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound
+from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound, as_timestamp
 from parcelwise.functions.cleaning import clean_batch
 from parcelwise.functions.scalar import truncate_to_second
 from parcelwise.operators.joins import existing_keys
+from parcelwise.plans import extracts as ex
 from parcelwise.sources.store import Staged, Warehouse
 
 
@@ -36,7 +37,6 @@ def high_water_mark(target: DataFrame, col: str, default: Bound = DEFAULT_START)
 
 
 def _as_dt(value: Bound) -> dt.datetime:
-    from parcelwise.functions.bounds import as_timestamp
     return as_timestamp(value)
 
 
@@ -103,16 +103,35 @@ def prepare_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTI
 
 
 def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTIL,
-                     since: Bound | None = None, commit: bool = True) -> LoadResult:
+                     since: Bound | None = None, commit: bool = True, meta: dict | None = None) -> LoadResult:
     """Run one load: mark, extract, clean, drop known keys, append.
 
-    With ``commit=False`` the rows are staged and the caller publishes them (a
-    warehouse run commits the append together with its progress record).
+    The append and ``meta`` (a warehouse run's progress note) are published in one
+    commit. With ``commit=False`` the rows are only staged and the caller publishes
+    them.
     """
     new, mark, _, obs = prepare_load(wh, step, src, until, since)
     staged = wh.stage(step.target, new, "append", observe={"rows": F.count(F.lit(1))})
     extracted = int(obs.get["rows"])
     inserted = int(staged.metrics["rows"])
     if commit:
-        wh.commit([staged])
+        wh.commit([staged], meta)
     return LoadResult(step.target, mark, staged, extracted, inserted)
+
+
+# The reporting tables a warehouse run loads, in order, with their dedup keys and
+# tracking columns. Delivery orders are deduplicated on their order key as text.
+LOAD_STEPS = [
+    LoadStep("sale_orders", ex.sale_orders, "id", "create_date"),
+    LoadStep("delivery_orders", ex.delivery_orders, "order_key", "created_on", key_as_text=True),
+    LoadStep("customers", ex.customers, "id", "created_on", bounded=False),
+    LoadStep("regions", ex.regions, "id", None),
+    LoadStep("rider_registration", ex.rider_registration, "id", "created_on", bounded=False),
+    LoadStep("driver_attendance", ex.driver_attendance, "id", "date"),
+    LoadStep("daily_driver_transactions", ex.daily_driver_transactions, "id", "date"),
+    LoadStep("driver_batch_payout_details", ex.driver_batch_payout_details, "id", "batch_create_date"),
+]
+ZONES_STEP = LoadStep("zones", ex.zones, "id", "created_at", bounded=False)
+"""Loaded only where the DMS zone table is landed."""
+
+STEPS_BY_TARGET = {s.target: s for s in LOAD_STEPS + [ZONES_STEP]}

@@ -107,11 +107,12 @@ class Warehouse:
 
     # ---- writes -----------------------------------------------------------------------
     def stage(self, table: str, df: DataFrame, mode: str = "append", observe: dict | None = None,
-              sort_within: list[str] | None = None) -> Staged:
+              sort_within: list[str] | None = None, drop: list[str] | None = None) -> Staged:
         """Write ``df`` to a fresh folder of ``table`` without publishing it.
 
         ``observe`` maps metric names to aggregate columns computed during the same
-        write (no second pass); the values land in ``Staged.metrics``.
+        write (no second pass); the values land in ``Staged.metrics``. Columns in
+        ``drop`` can feed the metrics but are not stored.
         """
         if mode not in ("append", "replace"):
             raise ValueError(mode)
@@ -120,6 +121,8 @@ class Warehouse:
         if observe:
             obs = Observation(f"{table}_{uuid.uuid4().hex[:8]}")
             df = df.observe(obs, *[c.alias(n) for n, c in observe.items()])
+        if drop:
+            df = df.drop(*drop)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
         df.write.mode("errorifexists").parquet(f"{self.root}/{rel}")

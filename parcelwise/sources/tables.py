@@ -23,6 +23,20 @@ def read_tables(spark: SparkSession, source_dir: str, tables: Iterable[str]) ->
     return {name: read_table(spark, source_dir, name) for name in tables}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def landed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every source table with a declared schema that is landed under ``source_dir``."""
+    root = source_dir.rstrip("/")
+    return {name: read_table(spark, root, name) for name in SOURCE_SCHEMAS
+            if path_exists(spark, f"{root}/{name}.parquet")}
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int = 1) -> DataFrame:
