@@ -144,6 +144,11 @@ def latest_payout_line_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.latest_payout_line_state(_t(spark, source_dir, "driver_batch_payout_lines"))
 
 
+def payout_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each payout line with the interval it was current."""
+    return reports.payout_line_history(_t(spark, source_dir, "driver_batch_payout_lines"))
+
+
 def merge_delivery_orders_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current delivery order per order key."""
     return reports.merge_delivery_orders_by_key(_t(spark, source_dir, "orders_order"))

@@ -306,3 +306,18 @@ def decode_order_enums(orders: DataFrame) -> DataFrame:
     """Delivery order status and payment mode codes with their labels."""
     return orders.select("id", "order_status", "payment_mode", order_status_label("order_status").alias("status"),
                          payment_mode_label("payment_mode").alias("payment_label"))
+
+
+def payout_line_history(lines: DataFrame) -> DataFrame:
+    """Every distinct version of each payout line with the interval it was current.
+
+    ``valid_to`` is the next version's ``write_date`` (NULL for the current one). The
+    window runs over one line id's versions only, a handful of rows.
+    """
+    versions = lines.select("id", "write_date", "batch_payout_id", "driver_uid", "payment_state",
+                            "total_payout").distinct()
+    w = Window.partitionBy("id").orderBy("write_date")
+    return versions.select(
+        "id", F.row_number().over(w).cast("int").alias("version"), "batch_payout_id", "driver_uid",
+        "payment_state", "total_payout", F.col("write_date").alias("valid_from"),
+        F.lead("write_date").over(w).alias("valid_to"))
