@@ -41,7 +41,8 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, size: Column, seed:
         F.col(stratum).alias("__s"), F.col("__bucket").alias("__edge"), (F.col("__k") - F.col("__before"))
         .alias("__take"))
     cond = ranked[stratum].eqNullSafe(edge["__s"])
-    tagged = ranked.join(F.broadcast(edge), cond, "inner")
+    # one row per stratum; adaptive execution broadcasts it when its measured size is small
+    tagged = ranked.join(edge, cond, "inner")
     below = tagged.where(F.col("__bucket") < F.col("__edge"))
     at_edge = tagged.where(F.col("__bucket") == F.col("__edge"))
     order = Window.partitionBy("__s", "__edge").orderBy("__rank", key)

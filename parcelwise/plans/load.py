@@ -64,6 +64,9 @@ class LoadStep:
     tracking: str | None
     key_as_text: bool = False
     bounded: bool = True  # whether the extract takes an upper bound
+    key_fixes_tracking: bool = False
+    """Rows with equal keys have equal tracking values, so a known key can only sit in
+    target rows at or after the batch's earliest tracking value."""
 
 
 @dataclass
@@ -96,7 +99,13 @@ def prepare_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTI
     observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
     if step.key is None:
         return observed, mark, batch, obs
-    known = existing_keys(target, batch, step.key, step.key_as_text).withColumnRenamed(step.key, "__known")
+    probe = target
+    if step.key_fixes_tracking and step.tracking is not None:
+        # appends arrive in tracking order, so file statistics skip everything older
+        earliest = batch.agg(F.min(step.tracking).alias("m")).first()["m"]
+        if earliest is not None:
+            probe = target.where(F.col(step.tracking) >= F.lit(earliest))
+    known = existing_keys(probe, batch, step.key, step.key_as_text).withColumnRenamed(step.key, "__known")
     probe_key = F.col(step.key).cast("string") if step.key_as_text else F.col(step.key)
     new = observed.join(known, probe_key == F.col("__known"), "left_anti")
     return new, mark, batch, obs
@@ -111,7 +120,8 @@ def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_
     them.
     """
     new, mark, _, obs = prepare_load(wh, step, src, until, since)
-    staged = wh.stage(step.target, new, "append", observe={"rows": F.count(F.lit(1))})
+    staged = wh.stage(step.target, new, "append", observe={"rows": F.count(F.lit(1))},
+                      sort_within=[step.tracking] if step.tracking else None)
     extracted = int(obs.get["rows"])
     inserted = int(staged.metrics["rows"])
     if commit:
@@ -122,13 +132,15 @@ def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_
 # The reporting tables a warehouse run loads, in order, with their dedup keys and
 # tracking columns. Delivery orders are deduplicated on their order key as text.
 LOAD_STEPS = [
-    LoadStep("sale_orders", ex.sale_orders, "id", "create_date"),
+    LoadStep("sale_orders", ex.sale_orders, "id", "create_date", key_fixes_tracking=True),
     LoadStep("delivery_orders", ex.delivery_orders, "order_key", "created_on", key_as_text=True),
-    LoadStep("customers", ex.customers, "id", "created_on", bounded=False),
+    LoadStep("customers", ex.customers, "id", "created_on", bounded=False, key_fixes_tracking=True),
     LoadStep("regions", ex.regions, "id", None),
-    LoadStep("rider_registration", ex.rider_registration, "id", "created_on", bounded=False),
-    LoadStep("driver_attendance", ex.driver_attendance, "id", "date"),
-    LoadStep("daily_driver_transactions", ex.daily_driver_transactions, "id", "date"),
+    LoadStep("rider_registration", ex.rider_registration, "id", "created_on", bounded=False,
+             key_fixes_tracking=True),
+    LoadStep("driver_attendance", ex.driver_attendance, "id", "date", key_fixes_tracking=True),
+    LoadStep("daily_driver_transactions", ex.daily_driver_transactions, "id", "date", key_fixes_tracking=True),
+    # a re-landed payout line may in principle move batches, so its whole key column is probed
     LoadStep("driver_batch_payout_details", ex.driver_batch_payout_details, "id", "batch_create_date"),
 ]
 ZONES_STEP = LoadStep("zones", ex.zones, "id", "created_at", bounded=False)
