@@ -120,10 +120,16 @@ def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_
     them.
     """
     new, mark, _, obs = prepare_load(wh, step, src, until, since)
-    staged = wh.stage(step.target, new, "append", observe={"rows": F.count(F.lit(1))},
+    observe = {"rows": F.count(F.lit(1))}
+    if step.tracking:
+        observe["latest"] = F.max(F.col(step.tracking).cast("timestamp_ntz"))
+    staged = wh.stage(step.target, new, "append", observe=observe,
                       sort_within=[step.tracking] if step.tracking else None)
     extracted = int(obs.get["rows"])
     inserted = int(staged.metrics["rows"])
+    if staged.metrics.get("latest") is not None:
+        # the folder's latest tracking value, so later jobs can tell which folders a change can touch
+        staged.stats = {"latest": staged.metrics["latest"].isoformat(sep=" ")}
     if commit:
         wh.commit([staged], meta)
     return LoadResult(step.target, mark, staged, extracted, inserted)

@@ -69,9 +69,7 @@ def refresh_costs(wh: Warehouse, since: Bound = None, start: Bound = DEFAULT_STA
     staged_costs = wh.stage(ORDER_COSTS, order_costs, "replace", observe={"rows": F.count(F.lit(1))})
     # the write-back reads the staged rows instead of recomputing the range join
     costed = wh.spark.read.parquet(f"{wh.root}/{staged_costs.folder}")
-    updated = costs.apply_order_costs(sale_orders, costed, since, flag="__updated")
-    staged_orders = wh.stage("sale_orders", updated, "replace", drop=["__updated"],
-                             observe={"rows": F.count(F.lit(1)), "updated": F.count_if(F.col("__updated"))})
+    staged_orders = _write_back_costs(wh, costed, since)
     rates = costs.rider_avg_cost(details)
     staged_rates = wh.stage(RIDER_RATES, rates, "replace", observe={"rows": F.count(F.lit(1))})
     rated = wh.spark.read.parquet(f"{wh.root}/{staged_rates.folder}")
@@ -88,6 +86,31 @@ def refresh_costs(wh: Warehouse, since: Bound = None, start: Bound = DEFAULT_STA
     return CostRefresh(version, affected)
 
 
+def _write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound):
+    """Stage sale orders with the new costs, rewriting only folders that can hold changed rows.
+
+    Only orders created after ``since`` take new costs. A folder whose recorded latest
+    ``create_date`` is not after ``since`` keeps every row as it is, so it stays in
+    place and the write-back costs what the run appended rather than the whole table.
+    """
+    since_ts = as_timestamp(since)
+    folders = wh.folders("sale_orders")
+    if since_ts is None:
+        changed = [f for f, _ in folders]
+    else:
+        changed = [f for f, st in folders if "latest" not in st or dt.datetime.fromisoformat(st["latest"]) > since_ts]
+    part = wh.read_folders("sale_orders", changed)
+    updated = costs.apply_order_costs(part, costed, since, flag="__updated")
+    observe = {"rows": F.count(F.lit(1)), "updated": F.count_if(F.col("__updated")),
+               "latest": F.max("create_date")}
+    staged = wh.stage("sale_orders", updated, "swap" if since_ts is not None else "replace", drop=["__updated"],
+                      observe=observe)
+    staged.replaces = changed
+    if staged.metrics.get("latest") is not None:
+        staged.stats = {"latest": staged.metrics["latest"].isoformat(sep=" ")}
+    return staged
+
+
 @dataclass
 class RunReport:
     """What one warehouse run did."""

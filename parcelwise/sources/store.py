@@ -35,8 +35,10 @@ class Staged:
     table: str
     folder: str
     schema_json: str
-    mode: str  # "append" or "replace"
+    mode: str  # "append", "replace", or "swap" (replace only the folders in ``replaces``)
     metrics: dict = field(default_factory=dict)
+    replaces: list[str] = field(default_factory=list)
+    stats: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -114,7 +116,7 @@ class Warehouse:
         write (no second pass); the values land in ``Staged.metrics``. Columns in
         ``drop`` can feed the metrics but are not stored.
         """
-        if mode not in ("append", "replace"):
+        if mode not in ("append", "replace", "swap"):
             raise ValueError(mode)
         rel = f"{table}/{uuid.uuid4().hex}"
         obs = None
@@ -135,8 +137,14 @@ class Warehouse:
         tables = dict(state["tables"])
         for s in staged:
             prior = tables.get(s.table)
-            folders = [] if (prior is None or s.mode == "replace") else list(prior["folders"])
-            tables[s.table] = {"schema": s.schema_json, "folders": folders + [s.folder]}
+            if prior is None or s.mode == "replace":
+                folders, stats = [], {}
+            else:
+                folders = [f for f in prior["folders"] if s.mode == "append" or f not in s.replaces]
+                stats = {f: v for f, v in prior.get("stats", {}).items() if f in folders}
+            if s.stats:
+                stats[s.folder] = s.stats
+            tables[s.table] = {"schema": s.schema_json, "folders": folders + [s.folder], "stats": stats}
         new_meta = dict(state["meta"])
         if meta:
             new_meta.update(meta)
@@ -144,6 +152,22 @@ class Warehouse:
         self._write_commit(version, {"tables": tables, "meta": new_meta})
         return version
 
+    def folders(self, table: str) -> list[tuple[str, dict]]:
+        """The committed folders of ``table`` with the statistics recorded when each was written."""
+        entry = self.state()["tables"].get(table)
+        if entry is None:
+            return []
+        stats = entry.get("stats", {})
+        return [(f, stats.get(f, {})) for f in entry["folders"]]
+
+    def read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        """Only the given committed folders of ``table``."""
+        entry = self.state()["tables"][table]
+        stored = T.StructType.fromJson(json.loads(entry["schema"]))
+        if not folders:
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(*[f"{self.root}/{f}" for f in folders])
+
     def append(self, table: str, df: DataFrame, observe: dict | None = None) -> Staged:
         s = self.stage(table, df, "append", observe)
         self.commit([s])

@@ -59,9 +59,12 @@ def test_second_run_changes_nothing(spark, small_dir):
     wh = fresh(spark)
     runs.refresh_warehouse(wh, src)
     before = {t: table_rows(wh, t) for t in wh.state()["tables"]}
+    folders_before = [f for f, _ in wh.folders("sale_orders")]
     report = runs.refresh_warehouse(wh, src)
     assert all(r.rows_inserted == 0 for r in report.loads)
     assert {t: table_rows(wh, t) for t in wh.state()["tables"]} == before
+    # the write-back leaves folders without orders newer than the pre-load mark in place
+    assert set(folders_before) & {f for f, _ in wh.folders("sale_orders")}
 
 
 class Stop(RuntimeError):
