@@ -29,3 +29,8 @@ def prior_max(df: DataFrame, key: str, value: str, out: str = "prior_max", width
     result = F.when(F.col("__carry").isNull(), F.col("__inside")).when(
         F.col("__inside").isNull(), F.col("__carry")).otherwise(F.greatest("__carry", "__inside"))
     return joined.select(*df.columns, result.alias(out))
+
+
+def sort_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Ascending display order with NULLs last, as reports list dates and regions."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])

@@ -78,37 +78,49 @@ def refresh_costs(wh: Warehouse, since: Bound = None, start: Bound = DEFAULT_STA
                              observe={"rows": F.count(F.lit(1)), "updated": F.count_if(F.col("__updated"))})
     affected = {
         ORDER_COSTS: int(staged_costs.metrics["rows"]),
-        "sale_orders": int(staged_orders.metrics["updated"]),
+        "sale_orders": int(staged_orders[-1].metrics["updated"]),
         RIDER_RATES: int(staged_rates.metrics["rows"]),
         "rider_registration": int(staged_riders.metrics["updated"]),
     }
-    version = wh.commit([staged_costs, staged_orders, staged_rates, staged_riders], extra_meta)
+    version = wh.commit([staged_costs, *staged_orders, staged_rates, staged_riders], extra_meta)
     return CostRefresh(version, affected)
 
 
-def _write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound):
+def _write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound) -> list:
     """Stage sale orders with the new costs, rewriting only folders that can hold changed rows.
 
     Only orders created after ``since`` take new costs. A folder whose recorded latest
     ``create_date`` is not after ``since`` keeps every row as it is, so it stays in
-    place and the write-back costs what the run appended rather than the whole table.
+    place. The folders that are rewritten are split into the rows up to ``since``,
+    which no later write-back touches again, and the newer rows. Each write-back
+    therefore costs about what the last runs appended, not the whole table.
+    Returns the staged folders; the last one holds the updated rows.
     """
     since_ts = as_timestamp(since)
-    folders = wh.folders("sale_orders")
-    if since_ts is None:
-        changed = [f for f, _ in folders]
-    else:
-        changed = [f for f, st in folders if "latest" not in st or dt.datetime.fromisoformat(st["latest"]) > since_ts]
-    part = wh.read_folders("sale_orders", changed)
-    updated = costs.apply_order_costs(part, costed, since, flag="__updated")
     observe = {"rows": F.count(F.lit(1)), "updated": F.count_if(F.col("__updated")),
                "latest": F.max("create_date")}
-    staged = wh.stage("sale_orders", updated, "swap" if since_ts is not None else "replace", drop=["__updated"],
-                      observe=observe)
-    staged.replaces = changed
+    if since_ts is None:
+        updated = costs.apply_order_costs(wh.read("sale_orders"), costed, None, flag="__updated")
+        staged = wh.stage("sale_orders", updated, "replace", drop=["__updated"], observe=observe)
+        _record_latest(staged)
+        return [staged]
+    changed = [f for f, st in wh.folders("sale_orders")
+               if "latest" not in st or dt.datetime.fromisoformat(st["latest"]) > since_ts]
+    part = wh.read_folders("sale_orders", changed)
+    newer_cond = F.col("create_date") > F.lit(since_ts).cast("timestamp_ntz")
+    older = wh.stage("sale_orders", part.where(~newer_cond | F.col("create_date").isNull()), "swap",
+                     observe={"latest": F.max("create_date")})
+    older.replaces = changed
+    _record_latest(older)
+    updated = costs.apply_order_costs(part.where(newer_cond), costed, since_ts, flag="__updated")
+    newer = wh.stage("sale_orders", updated, "append", drop=["__updated"], observe=observe)
+    _record_latest(newer)
+    return [older, newer]
+
+
+def _record_latest(staged) -> None:
     if staged.metrics.get("latest") is not None:
         staged.stats = {"latest": staged.metrics["latest"].isoformat(sep=" ")}
-    return staged
 
 
 @dataclass

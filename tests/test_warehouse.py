@@ -59,12 +59,23 @@ def test_second_run_changes_nothing(spark, small_dir):
     wh = fresh(spark)
     runs.refresh_warehouse(wh, src)
     before = {t: table_rows(wh, t) for t in wh.state()["tables"]}
-    folders_before = [f for f, _ in wh.folders("sale_orders")]
     report = runs.refresh_warehouse(wh, src)
     assert all(r.rows_inserted == 0 for r in report.loads)
     assert {t: table_rows(wh, t) for t in wh.state()["tables"]} == before
-    # the write-back leaves folders without orders newer than the pre-load mark in place
-    assert set(folders_before) & {f for f, _ in wh.folders("sale_orders")}
+
+
+def test_cost_write_back_leaves_older_folders_in_place(spark, small_dir):
+    src = landed_sources(spark, small_dir)
+    wh = fresh(spark)
+    runs.refresh_warehouse(wh, src, dt.datetime(2025, 3, 31, 23, 59, 59))
+    runs.refresh_warehouse(wh, src, dt.datetime(2025, 4, 30, 23, 59, 59))
+    settled = [f for f, st in wh.folders("sale_orders") if st["latest"] < "2025-04-01"]
+    runs.refresh_warehouse(wh, src)
+    assert settled and set(settled) <= {f for f, _ in wh.folders("sale_orders")}
+    whole = fresh(spark)
+    runs.refresh_warehouse(whole, src)
+    count = wh.read("sale_orders").count()
+    assert count == whole.read("sale_orders").count() == wh.read("sale_orders").select("id").count()
 
 
 class Stop(RuntimeError):
