@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from parcelwise.llm.common import whole_text
+from parcelwise.llm.common import bounded_batches, whole_text
 
 SPACE = "▁"  # how pieces write a space
 KEPT = 300_000  # words that a worker remembers before it starts anew
@@ -143,6 +143,7 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     them. A null text counts as empty: no ids and an empty decoded text. Repeated rows
     stay, and other columns are not read.
     """
+    bounded_batches(docs.sparkSession)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_path not in _ENCODERS:
             _ENCODERS[model_path] = Encoder(model_path)

@@ -23,10 +23,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.common import stored, whole_text
+from parcelwise.llm.common import bounded_batches, stored, whole_text
 
 REPEAT = 100  # bytes
 GRAM = 16  # bytes of an anchor
+BLOCK = 1 << 19  # bytes that are hashed at a time; working memory is some 80 times as much
 LAST = (1 << 63) - 1  # stands for a missing id, which sorts last
 SEGMENT = "doc long, start long, windows int, anchor long, whole long, tied boolean, copied boolean"
 MARK = "doc long, start long, end long, anchor long"
@@ -157,12 +158,19 @@ def repeated_spans(texts: DataFrame, repeat: int = REPEAT) -> DataFrame:
 
     `texts` has the columns `doc` (long) and `data` (binary).
     """
+    bounded_batches(texts.sparkSession)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000].sort_values("doc", kind="stable")
-                found = segments(part["data"].tolist(), repeat)
-                found["doc"] = part["doc"].to_numpy()[found["doc"].to_numpy(np.int64)]
+            batch = batch.sort_values("doc", kind="stable")
+            docs, texts = batch["doc"].to_numpy(), batch["data"].tolist()
+            blocks = np.cumsum([len(t) for t in texts]) // BLOCK
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            parts = [segments(texts[a:b], repeat).assign(first=a)
+                     for a, b in zip(starts, [*starts[1:], len(texts)], strict=True)]
+            if parts:
+                found = pd.concat(parts, ignore_index=True)
+                found["doc"] = docs[(found["doc"] + found.pop("first")).to_numpy(np.int64)]
                 # Copies within these texts need no comparison elsewhere, so a passage that
                 # very many texts share sends one row from here.
                 place = found.groupby(["anchor", "whole"])[["doc", "start"]].transform("first")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.common import stored, whole_text
+from parcelwise.llm.common import bounded_batches, stored, whole_text
 from parcelwise.llm.components import connected_components
 
 BITS = 64
@@ -188,6 +188,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Rows without an id take part and get the component id of their group, null if no
     member has an id. Repeated rows stay repeated; other columns are not read.
     """
+    bounded_batches(docs.sparkSession)
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprints(whole_text(text_col), shingle_words)
                                 .alias("fp")), "fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct_fingerprints")

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.common import whole_text
+from parcelwise.llm.common import bounded_batches, whole_text
 
 # How byte-level vocabularies split text before merging: contractions, then runs of
 # letters, digits or other signs with a leading space, then white space.
@@ -160,6 +160,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024, id_col
     strings inside a text count as one token. Null and empty texts have none. Repeated
     rows stay, and other columns are not read.
     """
+    bounded_batches(docs.sparkSession)
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         if tokenizer_path not in _COUNTERS:

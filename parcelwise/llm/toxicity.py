@@ -20,13 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.common import whole_text
+from parcelwise.llm.common import bounded_batches, whole_text
 
 SAMPLE_ROWS = 4_000  # labelled documents the model is fitted on, at most
 SAMPLE_CHARS = 5_000  # longer documents are left out of that sample
 SURROUNDINGS = 12  # words on either side of a toxic one that the field learns from
 EVIDENCE = 13.0  # log-odds against chance from which a feature marks tokens as toxic
-KEPT = 400_000  # words that a worker remembers before it starts anew
+KEPT = 100_000  # words that a worker remembers before it starts anew
 
 _SIGNS = string.punctuation + string.digits + "«»„“”‘’¡¿…–—"
 RESULT = "score double, spans array<struct<start:int,end:int>>"
@@ -174,14 +174,16 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     The sample is drawn by a hash of the id. Rows without a text or label are not used; without any
     toxic document the field finds nothing toxic.
     """
-    judged = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-        .join(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")), "id") \
-        .where(F.col("text").isNotNull() & F.col("toxic").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
+        .where(F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+    judged = texts.select("id").join(
+        labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")), "id")
 
     def drawn(toxic: int, rows: int) -> DataFrame:
         return judged.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(rows)
 
-    sample = drawn(1, sample_rows // 4).union(drawn(0, sample_rows - sample_rows // 4)).collect()
+    chosen = drawn(1, sample_rows // 4).union(drawn(0, sample_rows - sample_rows // 4))
+    sample = texts.join(F.broadcast(chosen), "id").orderBy("id").collect()  # no more than `sample_rows` ids
     return TaggingField().fit([r["text"] for r in sample], np.array([r["toxic"] for r in sample], bool))
 
 
@@ -191,6 +193,7 @@ def score_toxicity(docs: DataFrame, tagger: TaggingField, text_col: str = "text"
     Spans are character offsets. Null and empty texts get the score of a plain word and no
     spans. An existing column named `toxicity` is replaced.
     """
+    bounded_batches(docs.sparkSession)
     tagger.scores = {}
     shared = docs.sparkSession.sparkContext.broadcast(tagger)  # bounded by the sample's words
 

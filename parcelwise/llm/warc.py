@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.common import stored, whole_text
+from parcelwise.llm.common import bounded_batches, stored, whole_text
 
 INDEX = "id string, url string, archive string, offset long, length long, payload_bytes long, payload_digest string"
 RECORD = "id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, " \
@@ -80,6 +80,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     an empty one and revisit a row that has one. Each task writes its own archives, and only
     those named in the index count, so a task that is run again does no harm.
     """
+    bounded_batches(pages.sparkSession)
     ids = F.col(id_col)
     payloads = pages.select(ids.alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"),
                             whole_text(payload_col).alias("payload")) \
