@@ -17,14 +17,14 @@ SENTINELS = ("", "None")
 
 # Columns parsed as exact numbers, and as nullable integers, wherever a batch has them.
 NUMERIC_COLUMNS = (
+    "customer_rating", "till_pickup_distance", "order_distance", "weight",
     "order_amount", "discount_amount", "total_amount", "merchant_order_amount",
-    "merchant_discount_amount", "merchant_total_amount", "amount_untaxed", "amount_tax",
-    "customer_rating", "weight", "till_pickup_distance", "order_distance", "time_to_accept",
-    "time_to_pickup", "time_to_deliver",
+    "merchant_discount_amount", "merchant_total_amount", "total_product_qty",
+    "amount_untaxed", "amount_tax", "actual_order_cost", "estimated_order_cost",
 )
 INTEGER_COLUMNS = (
-    "order_status_id", "partner_id", "customer_segment_id", "item_category_id",
-    "product_line_id", "total_product_qty", "region_id", "industry_id",
+    "id", "order_status_id", "partner_id", "customer_segment_id",
+    "product_line_id", "region_id", "industry_id", "total_product_qty",
 )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, lookback_window
 from parcelwise.functions.cleaning import clean_batch, nullify_sentinels as nullify, parse_decimal
 from parcelwise.functions.scalar import weekday_name
-from parcelwise.plans import analytics, costs, extracts, reports
+from parcelwise.plans import analytics, costs, extracts, merges, reports
 from parcelwise.plans.load import high_water_mark
 from parcelwise.sources.store import Warehouse
 from parcelwise.session import fresh_folder
@@ -140,8 +140,11 @@ def payout_period_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_payout_line_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each payout line in its latest version."""
-    return reports.latest_payout_line_state(_t(spark, source_dir, "driver_batch_payout_lines"))
+    """Merge the landed payout lines into a payout line table; returns its current state."""
+    table = merges.merge_payout_lines(Warehouse(spark, fresh_folder(spark, "payout-lines")),
+                                      _t(spark, source_dir, "driver_batch_payout_lines"))
+    return table.select("id", "batch_payout_id", "driver_uid", "payment_state", "total_payout", "write_date",
+                        F.size(merges.VERSIONS).cast("long").alias("versions"))
 
 
 def payout_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,8 +153,11 @@ def payout_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_delivery_orders_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current delivery order per order key."""
-    return reports.merge_delivery_orders_by_key(_t(spark, source_dir, "orders_order"))
+    """Merge the landed delivery orders into a table with one current order per order key."""
+    table = merges.merge_delivery_orders(Warehouse(spark, fresh_folder(spark, "delivery-orders")),
+                                         _t(spark, source_dir, "orders_order"))
+    return table.select("order_key", "id", "created_on", "created_on_original", "order_status", "rider_id",
+                        F.size(merges.VERSIONS).cast("long").alias("versions"))
 
 
 def recreated_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +180,8 @@ def quarantine_sale_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     accepted = wh.stage("accepted_sale_orders", both.where(~F.col("quarantined")), "replace")
     held = wh.stage("quarantined_sale_orders", both.where(F.col("quarantined")), "replace")
     wh.commit([accepted, held])
-    return wh.read("accepted_sale_orders").unionByName(wh.read("quarantined_sale_orders"))
+    return wh.read("accepted_sale_orders").unionByName(wh.read("quarantined_sale_orders")).select(
+        "id", "driver_uid", "region_id", "quarantined", "reason")
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def walk_to_root(edges: DataFrame, node: str = "node", parent: str = "parent") -
     start = linked.join(roots, linked["parent"] == roots["r"], "left").select(
         "node",
         F.coalesce(F.col("parent"), F.col("node")).alias("target"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("steps"),
+        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("steps"),
         (F.col("parent").isNull() | F.coalesce(F.col("is_root"), F.lit(False))).alias("done"))
     state, active = _double(_checkpoint(start), max_rounds)
     if not active:
@@ -89,7 +89,7 @@ def _with_cycles(linked: DataFrame, state: DataFrame, max_rounds: int, node: str
     cycle_nodes = _checkpoint(open_walks.select(F.col("target").alias("c")).distinct())
     # cycle length and label: doubling over the cycle nodes with a running minimum
     on_cycle = linked.join(cycle_nodes, linked["node"] == cycle_nodes["c"], "inner").select(
-        "node", F.col("parent").alias("target"), F.lit(1).alias("steps"), F.col("node").alias("label"))
+        "node", F.col("parent").alias("target"), F.lit(1).cast("long").alias("steps"), F.col("node").alias("label"))
     label_state = _checkpoint(on_cycle)
     for _ in range(max_rounds):
         ahead = label_state.select(F.col("node").alias("a_node"), F.col("target").alias("a_target"),
@@ -123,7 +123,7 @@ def walk_to_root_acyclic(linked: DataFrame, max_rounds: int) -> DataFrame:
     roots = linked.select(F.col("node").alias("r"), F.col("parent").isNull().alias("is_root"))
     start = linked.join(roots, linked["parent"] == roots["r"], "left").select(
         "node", F.coalesce(F.col("parent"), F.col("node")).alias("target"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("steps"),
+        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("steps"),
         (F.col("parent").isNull() | F.coalesce(F.col("is_root"), F.lit(False))).alias("done"))
     state, _ = _double(_checkpoint(start), max_rounds)
     return state.select("node", F.col("target").alias("root_id"), F.col("steps").cast("int").alias("depth"))

@@ -101,10 +101,6 @@ def late_sale_orders(sale_order: DataFrame, threshold: dt.timedelta = dt.timedel
                        F.floor(lateness / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"))
 
 
-# Checks an incoming sale order must pass, in order; the first failure is its reason.
-QUARANTINE_RULES = ("repeated_row", "no_rider", "demo_region", "no_region", "unknown_region")
-
-
 def quarantine_sale_orders(sale_order: DataFrame, sales_region: DataFrame,
                            demo_regions=DEMO_REGIONS) -> DataFrame:
     """Every sale order row with the first rule it fails (NULL when clean) and a quarantine flag.
@@ -113,7 +109,7 @@ def quarantine_sale_orders(sale_order: DataFrame, sales_region: DataFrame,
     within its id by an aggregate-free window over that id's copies only.
     """
     known = F.broadcast(sales_region.select(F.col("id").alias("known_region")).distinct())
-    numbered = sale_order.select("id", "driver_uid", "region_id").withColumn(
+    numbered = sale_order.withColumn(
         "copy", F.row_number().over(Window.partitionBy("id").orderBy(F.lit(1))))
     tagged = numbered.join(known, numbered["region_id"] == known["known_region"], "left")
     uid = F.col("driver_uid")
@@ -122,8 +118,7 @@ def quarantine_sale_orders(sale_order: DataFrame, sales_region: DataFrame,
               .when(F.col("region_id").isin(list(demo_regions)), "demo_region")
               .when(F.col("region_id").isNull(), "no_region")
               .when(F.col("known_region").isNull(), "unknown_region"))
-    return tagged.select("id", "driver_uid", "region_id", reason.isNotNull().alias("quarantined"),
-                         reason.alias("reason"))
+    return tagged.select(*sale_order.columns, reason.isNotNull().alias("quarantined"), reason.alias("reason"))
 
 
 def payout_period_overlaps(batches: DataFrame, lines: DataFrame) -> DataFrame:

@@ -94,11 +94,11 @@ def rider_order_costs(sale_orders: DataFrame, details: DataFrame, start: Bound =
     copies = F.col("copies")
     p_orders = F.col("p_orders") * copies
     p_payout = (F.col("p_payout") * copies).cast("decimal(28,4)")
-    zero = F.lit(0)
+    zero, none_paid = F.lit(0), F.lit(0).cast("decimal(28,4)")
     actual = F.when(F.col("p_orders").isNotNull() & (F.col("p_orders") != 0),
-                    decimal_ratio(F.col("p_payout"), F.col("p_orders"))).otherwise(zero)
+                    decimal_ratio(F.coalesce("p_payout", none_paid), F.col("p_orders"))).otherwise(zero)
     estimate = F.when(F.col("till_orders").isNotNull() & (F.col("till_orders") != 0),
-                      decimal_ratio(F.col("till_payout"), F.col("till_orders"))).otherwise(zero)
+                      decimal_ratio(F.coalesce("till_payout", none_paid), F.col("till_orders"))).otherwise(zero)
     return joined.select(
         F.col("id").alias("order_id"),
         F.col("erp_order_name").alias("order_name"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound, as_timestamp
+from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, LOOKBACK_DAYS, Bound, as_timestamp
 from parcelwise.functions.cleaning import clean_batch
 from parcelwise.functions.scalar import truncate_to_second
 from parcelwise.operators.joins import existing_keys
@@ -65,8 +65,8 @@ class LoadStep:
     key_as_text: bool = False
     bounded: bool = True  # whether the extract takes an upper bound
     key_fixes_tracking: bool = False
-    """Rows with equal keys have equal tracking values, so a known key can only sit in
-    target rows at or after the batch's earliest tracking value."""
+    """Rows with equal keys have equal tracking values, which the source never corrects, so
+    a known key can only sit in target rows that the extract's own window reaches."""
 
 
 @dataclass
@@ -101,10 +101,10 @@ def prepare_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTI
         return observed, mark, batch, obs
     probe = target
     if step.key_fixes_tracking and step.tracking is not None:
-        # appends arrive in tracking order, so file statistics skip everything older
-        earliest = batch.agg(F.min(step.tracking).alias("m")).first()["m"]
-        if earliest is not None:
-            probe = target.where(F.col(step.tracking) >= F.lit(earliest))
+        # no extract reaches further back than this, and appends arrive in tracking order,
+        # so file statistics skip everything older
+        reach = dt.datetime.combine(as_timestamp(mark).date() - dt.timedelta(days=LOOKBACK_DAYS), dt.time())
+        probe = target.where(F.col(step.tracking) >= F.lit(reach).cast("timestamp_ntz"))
     known = existing_keys(probe, batch, step.key, step.key_as_text).withColumnRenamed(step.key, "__known")
     probe_key = F.col(step.key).cast("string") if step.key_as_text else F.col(step.key)
     new = observed.join(known, probe_key == F.col("__known"), "left_anti")
@@ -117,9 +117,14 @@ def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_
 
     The append and ``meta`` (a warehouse run's progress note) are published in one
     commit. With ``commit=False`` the rows are only staged and the caller publishes
-    them.
+    them. An empty batch writes nothing, except that a table not yet stored is created.
     """
-    new, mark, _, obs = prepare_load(wh, step, src, until, since)
+    new, mark, batch, obs = prepare_load(wh, step, src, until, since)
+    if batch.isEmpty():
+        staged = None if wh.has(step.target) else wh.stage(step.target, batch.limit(0), "append")
+        if commit and (staged or meta):
+            wh.commit([staged] if staged else [], meta)
+        return LoadResult(step.target, mark, staged, 0, 0)
     observe = {"rows": F.count(F.lit(1))}
     if step.tracking:
         observe["latest"] = F.max(F.col(step.tracking).cast("timestamp_ntz"))
@@ -144,9 +149,10 @@ LOAD_STEPS = [
     LoadStep("regions", ex.regions, "id", None),
     LoadStep("rider_registration", ex.rider_registration, "id", "created_on", bounded=False,
              key_fixes_tracking=True),
-    LoadStep("driver_attendance", ex.driver_attendance, "id", "date", key_fixes_tracking=True),
-    LoadStep("daily_driver_transactions", ex.daily_driver_transactions, "id", "date", key_fixes_tracking=True),
-    # a re-landed payout line may in principle move batches, so its whole key column is probed
+    LoadStep("driver_attendance", ex.driver_attendance, "id", "date"),
+    LoadStep("daily_driver_transactions", ex.daily_driver_transactions, "id", "date"),
+    # the source can correct the date of a payout or attendance and move a line to another
+    # batch, so for these the target's whole key column is probed
     LoadStep("driver_batch_payout_details", ex.driver_batch_payout_details, "id", "batch_create_date"),
 ]
 ZONES_STEP = LoadStep("zones", ex.zones, "id", "created_at", bounded=False)

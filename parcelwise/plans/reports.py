@@ -186,12 +186,12 @@ def vendor_payout_share(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Monthly share of current line payouts that went to vendor batches."""
     cur = current_lines_with_batch(lines, batches, ["from_date", "is_vendor_payout"])
     monthly = cur.groupBy(month_start("from_date").alias("month")).agg(
-        F.sum(F.when(F.col("is_vendor_payout") == F.lit(True), F.col("total_payout"))).alias("vendor_payout"),
-        F.sum("total_payout").alias("total_payout"))
+        F.sum(F.when(F.col("is_vendor_payout"), F.col("total_payout")).otherwise(0)).alias("vendor_payout"),
+        F.coalesce(F.sum("total_payout"), F.lit(0)).alias("total_payout"))
     return monthly.select(
-        "month", F.col("vendor_payout").cast("decimal(28,4)"), F.col("total_payout").cast("decimal(28,4)"),
+        "month", F.coalesce("vendor_payout", F.lit(0)).cast("decimal(28,4)").alias("vendor_payout"), F.col("total_payout").cast("decimal(28,4)"),
         F.when(F.col("total_payout") != 0,
-               F.coalesce(F.col("vendor_payout"), F.lit(0)).cast("double") / F.col("total_payout").cast("double"))
+               F.coalesce("vendor_payout", F.lit(0)).cast("double") / F.col("total_payout").cast("double"))
         .alias("vendor_share"))
 
 
@@ -277,15 +277,6 @@ def rider_delivery_performance(orders: DataFrame, riders: DataFrame) -> DataFram
                         "mean_distance")
 
 
-def merge_delivery_orders_by_key(orders: DataFrame) -> DataFrame:
-    """One current delivery order per order key: latest created, greater id on ties."""
-    distinct_ids = orders.groupBy("order_key", "id").agg(
-        *[F.first(c).alias(c) for c in ("created_on", "created_on_original", "order_status", "rider_id")])
-    latest = latest_version(distinct_ids, "order_key", ["created_on", "id"], count_as="versions")
-    return latest.select("order_key", "id", "created_on", "created_on_original", "order_status", "rider_id",
-                         "versions")
-
-
 def recreated_order_keys(orders: DataFrame) -> DataFrame:
     """Order keys carried by more than one order id."""
     per_id = orders.groupBy("order_key", "id").agg(F.first("created_on").alias("created_on"))
@@ -295,13 +286,6 @@ def recreated_order_keys(orders: DataFrame) -> DataFrame:
     return keys.where(F.col("ids") > 1)
 
 
-def latest_payout_line_state(lines: DataFrame) -> DataFrame:
-    """Each payout line once, in its latest version, with its number of versions."""
-    latest = latest_version(lines, "id", "write_date", count_as="versions")
-    return latest.select("id", "batch_payout_id", "driver_uid", "payment_state", "total_payout", "write_date",
-                         "versions")
-
-
 def decode_order_enums(orders: DataFrame) -> DataFrame:
     """Delivery order status and payment mode codes with their labels."""
     return orders.select("id", "order_status", "payment_mode", order_status_label("order_status").alias("status"),

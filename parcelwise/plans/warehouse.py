@@ -140,16 +140,17 @@ def refresh_warehouse(wh: Warehouse, src: Mapping[str, DataFrame], until: Bound
     Loads run with each target's own high-water mark. ``steps`` defaults to the eight
     standard loads, plus zones when ``src`` has the zone table. If the previous run
     with the same ``until`` did not finish, this call resumes it: loads already
-    committed are not repeated and the first attempt's pre-load mark is reused.
+    committed are not repeated. With another ``until`` all loads run again. Either way the
+    unfinished run's pre-load mark is reused, so the orders it loaded get their costs.
     """
     until_ts = as_timestamp(until)
     steps = list(steps if steps is not None else LOAD_STEPS + ([ZONES_STEP] if "orders_zone" in src else []))
     record = wh.meta().get(RUN_KEY)
-    resumed = bool(record and record.get("status") == "running" and record.get("until") == _iso(until_ts))
-    if resumed:
-        mark = _parse(record["preload_mark"])
-    else:
-        mark = preload_mark(wh)
+    unfinished = bool(record and record.get("status") == "running")
+    resumed = unfinished and record.get("until") == _iso(until_ts)
+    # orders that an unfinished run loaded have no costs yet, so its mark stays in force
+    mark = _parse(record["preload_mark"]) if unfinished else preload_mark(wh)
+    if not resumed:
         record = {"status": "running", "until": _iso(until_ts), "preload_mark": _iso(mark),
                   "loaded": [], "costs": False}
         wh.set_meta(**{RUN_KEY: record})

@@ -2,12 +2,12 @@
 
 Parquet folders cannot be updated in place, and overwriting a folder that the same
 plan reads destroys it. So every write goes to a fresh folder, and a table only
-changes when a numbered commit file naming its folders is created. A commit can
+changes when a numbered commit file naming its folders appears. A commit can
 change several tables at once, which is how the cost refresh publishes four
 tables together. A run that stops part-way leaves at most unreferenced folders,
-which readers never see. Commit files are created with create-if-absent on the
-cluster file system, so two writers cannot both claim one version; the design
-assumes one writer per warehouse.
+which readers never see. A commit file is written under a draft name and renamed
+without overwriting, so it is complete when it appears and two writers cannot both
+claim one version; the design assumes one writer per warehouse.
 
 Layout under ``root``::
 
@@ -82,11 +82,21 @@ class Warehouse:
     def _write_commit(self, version: int, state: dict) -> None:
         path = self._commit_path(version)
         body = json.dumps({k: v for k, v in state.items() if k != "version"}, sort_keys=True)
-        out = self._fs.create(path, False)  # fails if another writer claimed the version
+        draft = self._Path(f"{self.root}/{COMMITS}/{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        self._publish(draft, path)
+
+    def _publish(self, draft, path) -> None:
+        """Give a complete file its final name; fails if another writer claimed the version."""
+        sc = self.spark.sparkContext
+        hadoop_fs = sc._jvm.org.apache.hadoop.fs
+        context = hadoop_fs.FileContext.getFileContext(self._fs.getUri(), sc._jsc.hadoopConfiguration())
+        no_overwrite = sc._gateway.new_array(getattr(hadoop_fs, "Options$Rename"), 0)
+        context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(path), no_overwrite)
 
     # ---- reads ------------------------------------------------------------------------
     def has(self, table: str) -> bool:
@@ -137,6 +147,8 @@ class Warehouse:
         tables = dict(state["tables"])
         for s in staged:
             prior = tables.get(s.table)
+            if prior is not None and s.mode == "append" and _columns(prior["schema"]) != _columns(s.schema_json):
+                raise ValueError(f"rows appended to {s.table} must have its columns and types")
             if prior is None or s.mode == "replace":
                 folders, stats = [], {}
             else:
@@ -185,5 +197,6 @@ class Warehouse:
         return self.commit([], values)
 
 
-def count_rows() -> F.Column:
-    return F.count(F.lit(1))
+def _columns(schema_json: str) -> dict[str, str]:
+    """Column types by name; order and nullability do not matter to readers."""
+    return {f.name: f.dataType.simpleString() for f in T.StructType.fromJson(json.loads(schema_json))}

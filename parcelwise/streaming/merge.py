@@ -1,9 +1,10 @@
 """Exactly-once micro-batch merges into warehouse tables.
 
 Structured Streaming replays the last micro-batch after a restart. Each merge
-here records the micro-batch id of its stream in the same warehouse commit as its
-data, and skips a batch whose id is already recorded, so a replay neither loses
-nor duplicates rows. State that would otherwise sit in the stream's state store
+here records its streaming query and micro-batch id in the same warehouse commit as
+its data, and skips a batch that is already recorded, so a replay neither loses nor
+duplicates rows. A stream that starts again with a new checkpoint is read from the
+beginning, and rows already stored are recognised by their keys. State that would otherwise sit in the stream's state store
 (ids already seen, current versions) lives in warehouse tables, where it is
 partitioned, spillable and readable by other jobs.
 """
@@ -21,14 +22,23 @@ from parcelwise.sources.store import Staged, Warehouse
 PROGRESS = "streams"
 
 
-def last_batch(wh: Warehouse, stream: str) -> int:
-    """The last micro-batch id of ``stream`` committed to ``wh``; -1 when none."""
-    return int(wh.meta().get(PROGRESS, {}).get(stream, -1))
+def query_id(batch: DataFrame) -> str | None:
+    """The id of the streaming query a micro-batch belongs to, which lives in its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _commit(wh: Warehouse, staged: list[Staged], stream: str, batch_id: int) -> None:
+def last_batch(wh: Warehouse, stream: str, query: str | None) -> int:
+    """The last micro-batch id that ``query`` committed to ``wh`` for ``stream``; -1 when none.
+
+    Batch ids start anew with a new checkpoint, so ids of another query say nothing.
+    """
+    progress = wh.meta().get(PROGRESS, {}).get(stream)
+    return progress["batch"] if progress and progress["query"] == query else -1
+
+
+def _commit(wh: Warehouse, staged: list[Staged], stream: str, query: str | None, batch_id: int) -> None:
     progress = dict(wh.meta().get(PROGRESS, {}))
-    progress[stream] = batch_id
+    progress[stream] = {"query": query, "batch": batch_id}
     wh.commit(staged, {PROGRESS: progress})
 
 
@@ -46,10 +56,10 @@ def _unseen(wh: Warehouse, table: str, batch: DataFrame, key: str) -> DataFrame:
 def append_new_keys(wh: Warehouse, table: str, key: str, stream: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each key's first row once, across the whole stream."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(wh, stream):
+        if batch_id <= last_batch(wh, stream, query_id(batch)):
             return
         staged = wh.stage(table, _unseen(wh, table, batch, key), "append")
-        _commit(wh, [staged], stream, batch_id)
+        _commit(wh, [staged], stream, query_id(batch), batch_id)
     return merge
 
 
@@ -60,13 +70,13 @@ def upsert_latest(wh: Warehouse, table: str, key: str, order: str, stream: str)
     same versions again, or in any order, gives the same table.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(wh, stream):
+        if batch_id <= last_batch(wh, stream, query_id(batch)):
             return
         incoming = batch
         if wh.has(table):
             incoming = wh.read(table).unionByName(batch.select(wh.read(table).columns))
         staged = wh.stage(table, latest_version(incoming, key, order), "replace")
-        _commit(wh, [staged], stream, batch_id)
+        _commit(wh, [staged], stream, query_id(batch), batch_id)
     return merge
 
 
@@ -79,7 +89,7 @@ def maintain_groups(wh: Warehouse, rows_table: str, key: str, totals_table: str,
     Both tables change in one commit.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(wh, stream):
+        if batch_id <= last_batch(wh, stream, query_id(batch)):
             return
         new = _unseen(wh, rows_table, batch, key)
         staged_rows = wh.stage(rows_table, new, "append")
@@ -100,5 +110,5 @@ def maintain_groups(wh: Warehouse, rows_table: str, key: str, totals_table: str,
             kept = old.join(touched, matches_touched(old), "left_anti")
             recomputed = kept.unionByName(recomputed.select(old.columns))
         staged_totals = wh.stage(totals_table, recomputed, "replace")
-        _commit(wh, [staged_rows, staged_totals], stream, batch_id)
+        _commit(wh, [staged_rows, staged_totals], stream, query_id(batch), batch_id)
     return merge

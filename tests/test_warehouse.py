@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_UNTIL
+from parcelwise.plans import merges
 from parcelwise.plans import warehouse as runs
 from parcelwise.plans.load import LOAD_STEPS, STEPS_BY_TARGET, incremental_load
 from parcelwise.sources.snapshot import export_snapshot, read_snapshots
@@ -78,6 +79,92 @@ def test_cost_write_back_leaves_older_folders_in_place(spark, small_dir):
     assert count == whole.read("sale_orders").count() == wh.read("sale_orders").select("id").count()
 
 
+def test_second_run_adds_nothing_when_joins_shuffle(spark, small_dir):
+    src = landed_sources(spark, small_dir)
+    wh = fresh(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        runs.refresh_warehouse(wh, src)
+        report = runs.refresh_warehouse(wh, src)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert all(r.rows_inserted == 0 for r in report.loads)
+
+
+def test_payouts_whose_date_moved_are_known(spark, small_dir):
+    src = dict(landed_sources(spark, small_dir))
+    wh, step = fresh(spark), STEPS_BY_TARGET["daily_driver_transactions"]
+    incremental_load(wh, step, src, until=dt.datetime(2026, 1, 1))
+    count = wh.read(step.target).count()
+    moved = src["driver_payout"].withColumn("date", F.date_add("date", 60))
+    result = incremental_load(wh, step, {**src, "driver_payout": moved}, until=dt.datetime(2026, 1, 1))
+    assert result.rows_extracted > 0 and result.rows_inserted == 0
+    assert wh.read(step.target).count() == count
+
+
+def test_stop_while_a_commit_is_written_keeps_the_previous_version(spark, monkeypatch):
+    wh = fresh(spark)
+    wh.append("t", spark.createDataFrame([(1,)], "id long"))
+
+    def stop(*_):
+        raise Stop()
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(wh, "_publish", stop)
+        wh.append("t", spark.createDataFrame([(2,)], "id long"))
+    assert table_rows(wh, "t") == [(1,)]
+    wh.append("t", spark.createDataFrame([(3,)], "id long"))
+    assert table_rows(wh, "t") == [(1,), (3,)]
+
+
+def test_a_version_cannot_be_claimed_twice(spark):
+    wh = fresh(spark)
+    wh.append("t", spark.createDataFrame([(1,)], "id long"))
+    with pytest.raises(Exception, match="exist"):
+        wh._write_commit(wh.version(), {"tables": {}, "meta": {}})
+    assert table_rows(wh, "t") == [(1,)]
+
+
+def test_append_with_other_columns_is_rejected(spark):
+    wh = fresh(spark)
+    wh.append("t", spark.createDataFrame([(1, "a")], "id long, v string"))
+    with pytest.raises(ValueError, match="columns"):
+        wh.append("t", spark.createDataFrame([(2,)], "id long"))
+    assert table_rows(wh, "t") == [(1, "a")]
+
+
+def test_restart_with_a_later_bound_costs_the_orders_of_the_stopped_run(spark, small_dir):
+    src = landed_sources(spark, small_dir)
+    april, later = dt.datetime(2025, 4, 30), DEFAULT_UNTIL
+    wh, whole = fresh(spark), fresh(spark)
+    for each in (wh, whole):
+        runs.refresh_warehouse(each, src, dt.datetime(2025, 3, 31))
+    steps = list(LOAD_STEPS)
+    steps[1] = stopping(steps[1])
+    with pytest.raises(Stop):
+        runs.refresh_warehouse(wh, src, april, steps=steps)
+    runs.refresh_warehouse(wh, src, later)
+    runs.refresh_warehouse(whole, src, later)
+    columns = ["id", "actual_order_cost", "estimated_order_cost"]
+    assert sorted(map(tuple, wh.read("sale_orders").select(columns).collect())) == \
+        sorted(map(tuple, whole.read("sale_orders").select(columns).collect()))
+
+
+def test_merges_keep_the_latest_row_whatever_the_batches(spark):
+    old, new = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    schema = "id long, write_date timestamp_ntz, payment_state string"
+    first = spark.createDataFrame([(1, old, "draft"), (2, new, "paid")], schema)
+    second = spark.createDataFrame([(1, new, "paid"), (2, old, "draft"), (3, old, None)], schema)
+    expected = [(1, "paid", 2), (2, "paid", 2), (3, None, 1)]
+    for batches in ([first, second], [second, first], [first, second, first]):
+        wh = fresh(spark)
+        for batch in batches:
+            table = merges.merge_payout_lines(wh, batch)
+        rows = table.select("id", "payment_state", F.size(merges.VERSIONS)).collect()
+        assert sorted(map(tuple, rows)) == expected
+
+
 class Stop(RuntimeError):
     pass
 
