@@ -137,10 +137,10 @@ _ENCODERS: dict[str, Encoder] = {}  # by path; a worker loads a model once for a
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, `ids`, `starts` and `ends` in source bytes, and `decoded`.
+    """One row per input row: id, `ids`, `starts` and `ends` in source bytes, `ids_text` and `decoded`.
 
-    Ids equal the model's own, without begin or end ids; `decoded` is the model's text for
-    them. A null text counts as empty: no ids and an empty decoded text. Repeated rows
+    Ids equal the model's own, without begin or end ids; `ids_text` has them joined by commas,
+    and `decoded` is the model's text for them. A null text counts as empty: no ids and an empty decoded text. Repeated rows
     stay, and other columns are not read.
     """
     bounded_batches(docs.sparkSession)
@@ -156,9 +156,11 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                     np.cumsum([0, *(len(f[0]) for f in found)], dtype=np.int32),
                     pa.array(np.concatenate([f[k] for f in found]).astype(np.int32))) for k in range(3)]
                 decoded = encoder.model.decode([f[0].tolist() for f in found])
-                yield pa.RecordBatch.from_arrays([part.column(0), *lists, pa.array(decoded, pa.string())],
-                                                 names=["id", "ids", "starts", "ends", "decoded"])
+                joined = [",".join(map(str, f[0].tolist())) for f in found]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *lists, pa.array(joined, pa.string()), pa.array(decoded, pa.string())],
+                    names=["id", "ids", "starts", "ends", "ids_text", "decoded"])
 
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     return texts.mapInArrow(encode, f"id {dict(texts.dtypes)['id']}, ids array<int>, starts array<int>, "
-                                    "ends array<int>, decoded string").withColumnRenamed("id", id_col)
+                                    "ends array<int>, ids_text string, decoded string").withColumnRenamed("id", id_col)
