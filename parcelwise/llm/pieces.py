@@ -109,6 +109,7 @@ class Encoder(dict):
         if not spec.trainer_spec.byte_fallback or any(re.search(f"[^{SPACE}]{SPACE}", p.piece) for p in spec.pieces):
             raise ValueError("the model needs byte fallback and pieces that end before a space")
         self.plain = not self.characters.units and not self.trim and self.prefix
+        self.numerals = [str(i) for i in range(len(spec.pieces))]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > KEPT:
@@ -140,10 +141,11 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     """One row per input row: id, `ids`, `starts` and `ends` in source bytes, `ids_text` and `decoded`.
 
     Ids equal the model's own, without begin or end ids; `ids_text` has them joined by commas,
-    and `decoded` is the model's text for them. A null text counts as empty: no ids and an empty decoded text. Repeated rows
-    stay, and other columns are not read.
+    and `decoded` is the model's text for them. A null text counts as empty: no ids and an
+    empty decoded text. Repeated rows stay, and other columns are not read.
     """
     bounded_batches(docs.sparkSession)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_path not in _ENCODERS:
             _ENCODERS[model_path] = Encoder(model_path)
@@ -155,8 +157,9 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                 lists = [pa.ListArray.from_arrays(
                     np.cumsum([0, *(len(f[0]) for f in found)], dtype=np.int32),
                     pa.array(np.concatenate([f[k] for f in found]).astype(np.int32))) for k in range(3)]
-                decoded = encoder.model.decode([f[0].tolist() for f in found])
-                joined = [",".join(map(str, f[0].tolist())) for f in found]
+                ids = [f[0].tolist() for f in found]
+                decoded = encoder.model.decode(ids)
+                joined = [",".join(map(encoder.numerals.__getitem__, i)) for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *lists, pa.array(joined, pa.string()), pa.array(decoded, pa.string())],
                     names=["id", "ids", "starts", "ends", "ids_text", "decoded"])
