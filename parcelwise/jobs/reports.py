@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, lookback_window
 from parcelwise.functions.cleaning import clean_batch, nullify_sentinels as nullify, parse_decimal
-from parcelwise.functions.scalar import weekday_name
+from parcelwise.functions.scalar import localized_text, weekday_name
 from parcelwise.plans import analytics, costs, extracts, merges, reports
 from parcelwise.plans.load import high_water_mark
 from parcelwise.sources.store import Warehouse
 from parcelwise.session import fresh_folder
-from parcelwise.sources.tables import landed_sources, read_table
+from parcelwise.sources.tables import code_table, landed_sources, read_table
 
 
 def _t(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -263,3 +263,19 @@ def coerce_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver ratings parsed as exact numbers."""
     so = _t(spark, source_dir, "sale_order")
     return so.select("id", "driver_rating", parse_decimal(F.col("driver_rating")).alias("rating"))
+
+
+def localized_industry_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """English name of every industry, read from its language-to-name JSON."""
+    industries = code_table(_t(spark, source_dir, "code_labels"), "res_partner_industry")
+    return industries.select("id", "name", localized_text("name").alias("industry"))
+
+
+def rider_payout_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with attendance but no daily payout, and the other way round."""
+    return reports.rider_payout_gaps(_t(spark, source_dir, "hr_attendance"), _t(spark, source_dir, "driver_payout"))
+
+
+def missed_daily_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily payouts created after the nightly load's mark had passed their date."""
+    return reports.missed_daily_payouts(_t(spark, source_dir, "driver_payout"))

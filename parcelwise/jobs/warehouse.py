@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound, as_date
 from parcelwise.functions.cleaning import clean_batch
 from parcelwise.operators import joins
-from parcelwise.plans import costs, extracts
+from parcelwise.plans import costs, extracts, reports
 from parcelwise.plans import warehouse as runs
 from parcelwise.plans.load import STEPS_BY_TARGET, LoadResult, high_water_mark, high_water_mark_frame, incremental_load
 from parcelwise.session import fresh_folder
@@ -25,6 +25,8 @@ from parcelwise.sources.tables import landed_sources
 
 # A shorter run used to show marks and key probes part-way through the window.
 PARTIAL_UNTIL = dt.datetime(2025, 4, 30, 23, 59, 59)
+# Payouts lag behind orders: what is known of them at that time.
+PARTIAL_PAYOUTS_UNTIL = dt.datetime(2025, 3, 31, 23, 59, 59)
 
 SALE_ORDER_VIEW = ["id", "erp_order_name", "create_date", "date_order", "driver_uid", "driver_rating",
                    "customer_comment", "region_id", "region_name", "total_amount", "actual_order_cost",
@@ -48,6 +50,7 @@ DAILY_TRANSACTION_VIEW = ["id", "driver_uid", "employee_id", "region_id", "date"
 PAYOUT_DETAIL_VIEW = ["id", "batch_payout_id", "batch_name", "driver_id_erp", "rider_id", "region_name",
                       "no_of_orders", "payout_from_date", "payout_to_date", "total_worked_hours", "total_distance",
                       "total_payout", "payment_state", "batch_create_date", "is_vendor_payout", "batch_rejected"]
+ZONE_VIEW = ["id", "zone_name", "coordinates", "region_id", "region_name", "created_at", "deleted"]
 SNAPSHOT_VIEW = ["id", "erp_order_name", "create_date", "driver_uid", "region_id", "region_name", "total_amount",
                  "dt"]
 COSTED_ORDER_VIEW = ["id", "driver_uid", "create_date", "actual_order_cost", "estimated_order_cost"]
@@ -109,6 +112,11 @@ def load_batch_payout_details(spark: SparkSession, source_dir: str) -> DataFrame
     return _load_job(spark, source_dir, "driver_batch_payout_details", PAYOUT_DETAIL_VIEW)
 
 
+def load_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load DMS zones, soft-deleted ones included, into an empty reporting table; returns the table."""
+    return _load_job(spark, source_dir, "zones", ZONE_VIEW)
+
+
 def _costed_warehouse(spark: SparkSession, source_dir: str, targets: list[str]) -> Warehouse:
     wh = new_warehouse(spark, "costs")
     load_into(wh, landed_sources(spark, source_dir), targets)
@@ -146,6 +154,26 @@ def apply_order_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("sale_orders").select(COSTED_ORDER_VIEW)
 
 
+def customer_monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, delivery cost and margin per ERP customer, from orders with their costs."""
+    wh = _costed_warehouse(spark, source_dir, ["sale_orders", "driver_batch_payout_details"])
+    wh.replace(runs.ORDER_COSTS, _order_costs(wh))
+    return reports.customer_monthly_margin(
+        costs.apply_order_costs(wh.read("sale_orders"), wh.read(runs.ORDER_COSTS), None))
+
+
+def restate_order_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two runs with payouts arriving late, then all stored costs restated; returns each order's change."""
+    wh, src = new_warehouse(spark, "restate"), landed_sources(spark, source_dir)
+    for orders_until, payouts_until in ((PARTIAL_UNTIL, PARTIAL_PAYOUTS_UNTIL), (DEFAULT_UNTIL, DEFAULT_UNTIL)):
+        mark = runs.preload_mark(wh)
+        load_into(wh, src, ["sale_orders"], orders_until)
+        load_into(wh, src, ["driver_batch_payout_details"], payouts_until)
+        wh.replace(runs.ORDER_COSTS, _order_costs(wh))
+        wh.replace("sale_orders", costs.apply_order_costs(wh.read("sale_orders"), wh.read(runs.ORDER_COSTS), mark))
+    return runs.restate_order_costs(wh)
+
+
 def rider_avg_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild per-rider payout rates per distance and per worked hour."""
     wh = _costed_warehouse(spark, source_dir, ["driver_batch_payout_details"])

@@ -133,7 +133,7 @@ def customers(src: Sources, since: Bound = DEFAULT_START) -> DataFrame:
 
 def regions(src: Sources) -> DataFrame:
     """DMS regions with their feature flags; the only extract without a time filter."""
-    r = lookup_join(src["orders_regions"], src.get("orders_states"), "state_id", {"state_name": "state_name"})
+    r = lookup_join(src["orders_regions"], src.get("orders_states"), "state_id", {"name": "state_name"})
     return r.select(
         "id", "region_name", "active_status", "state_id", "state_name", "gst_number", "region_code",
         F.col("store_enabled").alias("shop_enabled"), "is_merchant_ondc_orders_accepted",
@@ -293,17 +293,3 @@ def driver_batch_payout_details(src: Sources, since: Bound = DEFAULT_START, unti
                "rider_id": "driver_uid", "total_distance": "sum_distance"}
     return df.select([F.col(renames.get(c, c)).alias(c) for c in PAYOUT_DETAIL_COLUMNS])
 
-
-EXTRACTS = {
-    "sale_orders": sale_orders,
-    "delivery_orders": delivery_orders,
-    "customers": customers,
-    "regions": regions,
-    "zones": zones,
-    "rider_registration": rider_registration,
-    "driver_attendance": driver_attendance,
-    "daily_driver_transactions": daily_driver_transactions,
-    "driver_batch_payout_details": driver_batch_payout_details,
-}
-"""Extract functions by reporting table name."""
-

@@ -156,6 +156,6 @@ LOAD_STEPS = [
     LoadStep("driver_batch_payout_details", ex.driver_batch_payout_details, "id", "batch_create_date"),
 ]
 ZONES_STEP = LoadStep("zones", ex.zones, "id", "created_at", bounded=False)
-"""Loaded only where the DMS zone table is landed."""
+"""Loaded by a job of its own; no report or cost needs zones."""
 
 STEPS_BY_TARGET = {s.target: s for s in LOAD_STEPS + [ZONES_STEP]}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelwise.functions.bounds import exclude_values
+from parcelwise.functions.bounds import DEFAULT_START, Bound, as_date, exclude_values
 from parcelwise.functions.scalar import month_start, order_status_label, payment_mode_label, round_money, week_start
 from parcelwise.operators.joins import latest_version, lookup_join
 from parcelwise.plans.extracts import DEMO_REGIONS, TEST_REGIONS
@@ -305,3 +305,60 @@ def payout_line_history(lines: DataFrame) -> DataFrame:
         "id", F.row_number().over(w).cast("int").alias("version"), "batch_payout_id", "driver_uid",
         "payment_state", "total_payout", F.col("write_date").alias("valid_from"),
         F.lead("write_date").over(w).alias("valid_to"))
+
+
+def rider_payout_gaps(attendance: DataFrame, daily_payouts: DataFrame) -> DataFrame:
+    """Days riders attended without a daily payout, and days they were paid without attendance.
+
+    Both tables are summed together per employee and day, in one shuffle; a day found in
+    only one of them is a gap. Rows without an employee are left out.
+    """
+    attended = attendance.select("employee_id", "date", "worked_hours",
+                                 F.lit(None).cast("decimal(18,4)").alias("total_payout"), F.lit(False).alias("paid"))
+    paid = daily_payouts.dropDuplicates(["id"]).select("employee_id", "date", "worked_hours", "total_payout",
+                                                       F.lit(True).alias("paid"))
+    days = attended.unionByName(paid).where(F.col("employee_id").isNotNull()).groupBy("employee_id", "date").agg(
+        F.bool_or("paid").alias("any_paid"), F.bool_and("paid").alias("all_paid"),
+        F.sum("worked_hours").alias("worked_hours"), F.sum("total_payout").alias("total_payout"))
+    return days.where(F.col("any_paid") == F.col("all_paid")).select(
+        "employee_id", "date", F.when(F.col("any_paid"), "no attendance").otherwise("no payout").alias("gap"),
+        "worked_hours", "total_payout")
+
+
+def missed_daily_payouts(daily_payouts: DataFrame, start: Bound = DEFAULT_START) -> DataFrame:
+    """Daily payouts that loads run at every midnight never pick up, with the mark that had passed them.
+
+    A payout is first seen at the midnight after its creation. The mark is then the latest
+    payout date among all rows created before the previous midnight, so it follows from one
+    maximum per day of creation.
+    """
+    first = F.lit(as_date(start))
+    seen = daily_payouts.withColumn("created_day", F.to_date("create_date"))
+    latest = seen.groupBy("created_day").agg(F.max("date").alias("latest"))
+    earlier_days = Window.orderBy("created_day").rowsBetween(Window.unboundedPreceding, -1)  # a row per calendar day
+    marks = latest.select("created_day", F.greatest(first, F.max("latest").over(earlier_days)).alias("mark"))
+    return seen.join(F.broadcast(marks), "created_day").where(
+        (F.col("date") > first) & (F.col("date") <= F.col("mark"))).dropDuplicates(["id"]).select(
+        "id", "driver_uid", "date", "create_date", "total_payout", "mark")
+
+
+def customer_monthly_margin(sale_orders: DataFrame) -> DataFrame:
+    """Revenue, delivery cost and margin per ERP customer and month, from sale orders with their costs.
+
+    Each order id counts once. The margin uses estimated costs, because many orders have no
+    actual cost yet.
+    """
+    orders = sale_orders.select(
+        "id", "customer_id", "customer_name", F.trunc("create_date", "month").alias("month"), "total_amount",
+        "actual_order_cost", "estimated_order_cost").dropDuplicates(["id"])
+
+    def total(col: str, kind: str) -> Column:
+        return F.coalesce(F.sum(col), F.lit(0)).cast(kind)
+
+    sums = orders.groupBy("customer_id", "month").agg(
+        F.max("customer_name").alias("customer_name"), F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.coalesce("actual_order_cost", F.lit(0)) == 0).alias("unpaid_orders"),
+        total("total_amount", "decimal(28,4)").alias("revenue"),
+        total("actual_order_cost", "decimal(28,2)").alias("actual_cost"),
+        total("estimated_order_cost", "decimal(28,2)").alias("estimated_cost"))
+    return sums.withColumn("margin", (F.col("revenue") - F.col("estimated_cost")).cast("decimal(30,4)"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound, as_timestamp
 from parcelwise.plans import costs
-from parcelwise.plans.load import LOAD_STEPS, ZONES_STEP, LoadResult, LoadStep, high_water_mark, incremental_load
+from parcelwise.plans.load import LOAD_STEPS, LoadResult, LoadStep, high_water_mark, incremental_load
 from parcelwise.sources.store import Warehouse
 
 RUN_KEY = "run"
@@ -118,6 +118,27 @@ def _write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound) -> list:
     return [older, newer]
 
 
+def restate_order_costs(wh: Warehouse) -> DataFrame:
+    """Give every stored sale order the costs of the current order-cost table, and report each order's change.
+
+    An order's costs are written once, after its load, and go out of date when payouts
+    arrive later. Orders without a row in the cost table keep what they have. Returns one
+    row per order id with its costs before and after.
+    """
+    before = wh.read("sale_orders").withColumns({
+        "old_actual": F.col("actual_order_cost"), "old_estimate": F.col("estimated_order_cost")})
+    restated = costs.apply_order_costs(before, wh.read(ORDER_COSTS), None)
+    staged = wh.stage("sale_orders", restated, "replace", drop=["old_actual", "old_estimate"],
+                      observe={"latest": F.max("create_date")})
+    _record_latest(staged)
+    wh.commit([staged])
+    changed = ~(F.col("old_actual").eqNullSafe(F.col("new_actual"))
+                & F.col("old_estimate").eqNullSafe(F.col("new_estimate")))
+    return restated.select(
+        "id", "old_actual", "old_estimate", F.col("actual_order_cost").alias("new_actual"),
+        F.col("estimated_order_cost").alias("new_estimate")).dropDuplicates(["id"]).withColumn("changed", changed)
+
+
 def _record_latest(staged) -> None:
     if staged.metrics.get("latest") is not None:
         staged.stats = {"latest": staged.metrics["latest"].isoformat(sep=" ")}
@@ -138,13 +159,13 @@ def refresh_warehouse(wh: Warehouse, src: Mapping[str, DataFrame], until: Bound
     """One warehouse run: capture the pre-load mark, load every table, refresh costs.
 
     Loads run with each target's own high-water mark. ``steps`` defaults to the eight
-    standard loads, plus zones when ``src`` has the zone table. If the previous run
+    standard loads. If the previous run
     with the same ``until`` did not finish, this call resumes it: loads already
     committed are not repeated. With another ``until`` all loads run again. Either way the
     unfinished run's pre-load mark is reused, so the orders it loaded get their costs.
     """
     until_ts = as_timestamp(until)
-    steps = list(steps if steps is not None else LOAD_STEPS + ([ZONES_STEP] if "orders_zone" in src else []))
+    steps = list(LOAD_STEPS if steps is None else steps)
     record = wh.meta().get(RUN_KEY)
     unfinished = bool(record and record.get("status") == "running")
     resumed = unfinished and record.get("until") == _iso(until_ts)

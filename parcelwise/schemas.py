@@ -62,6 +62,10 @@ SOURCE_SCHEMAS: dict[str, str] = {
     ),
     "driver_vehicle_category": "id bigint, code string, name string",
     "sales_region": "id bigint, name string, state_id bigint",
+    "res_partner": "id bigint, name string",
+    "res_users": "id bigint, partner_id bigint",
+    # the small code tables of both systems, landed as one
+    "code_labels": "id bigint, code_table string, name string",
     # DMS
     "orders_order": (
         "id bigint, customer_id bigint, rider_id bigint, weight_id bigint, region_id bigint, "

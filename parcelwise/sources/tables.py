@@ -6,23 +6,24 @@ range so the extract is spread over executors instead of one connection.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelwise.schemas import SOURCE_SCHEMAS
 
+# Code tables that land together in code_labels.
+CODE_TABLES = ["order_status", "partner_segment", "item_category", "product_lines", "res_currency", "payment_mode",
+               "res_partner_industry", "res_country_state", "res_company", "orders_states",
+               "settings_customerdeliverytype"]
+
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one landed source table ``<source_dir>/<table>.parquet`` with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
-def read_tables(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Read several landed source tables into a name-to-DataFrame mapping."""
-    return {name: read_table(spark, source_dir, name) for name in tables}
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -30,11 +31,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def code_table(labels: DataFrame, name: str) -> DataFrame:
+    """One code table (``id, name``) out of the landed ``code_labels``."""
+    return labels.where(F.col("code_table") == name).select("id", "name")
+
+
 def landed_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Every source table with a declared schema that is landed under ``source_dir``."""
+    """Every source table with a declared schema that is landed under ``source_dir``.
+
+    Code tables landed together in ``code_labels`` appear under their own names.
+    """
     root = source_dir.rstrip("/")
-    return {name: read_table(spark, root, name) for name in SOURCE_SCHEMAS
-            if path_exists(spark, f"{root}/{name}.parquet")}
+    tables = {name: read_table(spark, root, name) for name in SOURCE_SCHEMAS
+              if path_exists(spark, f"{root}/{name}.parquet")}
+    if "code_labels" in tables:
+        labels = tables.pop("code_labels")
+        tables |= {name: code_table(labels, name) for name in CODE_TABLES}
+    return tables
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,
