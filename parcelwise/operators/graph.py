@@ -30,21 +30,22 @@ def _double(state: DataFrame, rounds_left: int) -> tuple[DataFrame, int]:
     """Pointer doubling until every node is done or ``rounds_left`` runs out.
 
     ``state``: ``node, target, steps, done`` where ``target`` is ``steps`` hops ahead
-    and ``done`` says ``target`` has no further hop.
+    and ``done`` says ``target`` has no further hop. Only unfinished nodes are moved and
+    written again; finished ones are just looked up, so a popular root gathers no tree.
     """
-    active = state.where(~F.col("done")).count()
+    finished, moving = state.where("done"), state.where("not done")
+    active = moving.count()
     while active and rounds_left > 0:
-        ahead = state.select(F.col("node").alias("t_node"), F.col("target").alias("t_target"),
-                             F.col("steps").alias("t_steps"), F.col("done").alias("t_done"))
-        moved = state.join(ahead, (state["target"] == ahead["t_node"]) & ~state["done"], "left")
-        state = _checkpoint(moved.select(
-            "node",
-            F.when(F.col("done"), F.col("target")).otherwise(F.col("t_target")).alias("target"),
-            F.when(F.col("done"), F.col("steps")).otherwise(F.col("steps") + F.col("t_steps")).alias("steps"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("t_done")).alias("done")))
-        active = state.where(~F.col("done")).count()
+        ahead = finished.unionByName(moving).select(
+            F.col("node").alias("t_node"), F.col("target").alias("t_target"), F.col("steps").alias("t_steps"),
+            F.col("done").alias("t_done"))
+        moved = _checkpoint(moving.join(ahead, F.col("target") == F.col("t_node")).select(
+            "node", F.col("t_target").alias("target"), (F.col("steps") + F.col("t_steps")).alias("steps"),
+            F.col("t_done").alias("done")))
+        finished, moving = finished.unionByName(moved.where("done")), moved.where("not done")
+        active = moving.count()
         rounds_left -= 1
-    return state, active
+    return finished.unionByName(moving), active
 
 
 def walk_to_root(edges: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:

@@ -54,10 +54,8 @@ def heavy_hitter_riders(sale_order: DataFrame, min_share: float = 0.01) -> DataF
     so = sale_order.where(F.col("driver_uid").isNotNull())
     per_id = so.select("driver_uid", "id").distinct()
     counts = per_id.groupBy("driver_uid").agg(F.count(F.lit(1)).alias("orders"))
-    total = counts.agg(F.sum("orders").alias("n")).first()["n"] or 0
-    if total == 0:
-        return counts.where(F.lit(False)).select("driver_uid", "orders", F.lit(0.0).alias("share"))
-    share = (F.col("orders") / F.lit(total)).cast("double")
+    total = counts.agg(F.sum("orders")).scalar()  # in the same plan, so both share one shuffle
+    share = (F.col("orders") / total).cast("double")
     return counts.where(share >= F.lit(min_share)).select("driver_uid", "orders", share.alias("share"))
 
 

@@ -11,8 +11,11 @@ scheduled run drains a landing folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelwise.functions.cleaning import nullify_sentinels
@@ -26,6 +29,7 @@ from parcelwise.streaming import merge
 
 # Sale orders may arrive this late, by create_date, and still be counted.
 RIDER_DAY_LATENESS = "10 days"
+LAST_MOMENT = dt.datetime(9999, 1, 1)
 
 
 def landed_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,20 +62,13 @@ def ingest_sale_orders(spark: SparkSession, landing: str, wh: Warehouse, checkpo
                 available_now, "sale_order_ingest")
 
 
-def _count_ids(group_keys: list[str]):
-    def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("orders"))
-    return summarise
-
-
 def delivery_status_counts(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep ``delivery_status_counts``: distinct delivery orders per DMS region and status."""
     o = reportable_delivery_orders(landed_stream(spark, landing, "orders_order", files_per_batch))
     rows = o.select("id", "region_id", order_status_label("order_status").alias("status"))
-    sink = merge.maintain_groups(wh, "delivery_orders_seen", "id", "delivery_status_counts",
-                                 ["region_id", "status"], _count_ids(["region_id", "status"]),
-                                 "delivery_status_counts")
+    sink = merge.add_counts(wh, "delivery_orders_seen", "id", "delivery_status_counts", ["region_id", "status"],
+                            "delivery_status_counts")
     return _run(rows, sink, checkpoint, available_now, "delivery_status_counts")
 
 
@@ -89,11 +86,43 @@ def rider_daily_orders(spark: SparkSession, landing: str, wh: Warehouse, checkpo
           .withWatermark("event_time", RIDER_DAY_LATENESS).dropDuplicatesWithinWatermark(["id"]))
     rows = so.where(F.col("driver_uid").isNotNull()).select(
         "id", "driver_uid", F.to_date("create_date").alias("day"))
-    sink = merge.maintain_groups(wh, "rider_orders_seen", "id", "rider_daily_orders", ["driver_uid", "day"],
-                                 _count_ids(["driver_uid", "day"]), "rider_daily_orders")
+    sink = merge.add_counts(wh, "rider_orders_seen", "id", "rider_daily_orders", ["driver_uid", "day"],
+                            "rider_daily_orders")
     return _run(rows, sink, checkpoint, available_now, "rider_daily_orders")
 
 
+def rider_daily_orders_final(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
+                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append to ``rider_daily_orders_final`` each rider's orders of a day, once that day is final.
+
+    A day is final when the newest ``create_date`` seen lies ten days behind its end. Stopping
+    and restarting closes no day; :func:`end_sale_orders` does.
+    """
+    # The rider is checked in the sink: a filter up here would run before the watermark is taken.
+    days = (landed_stream(spark, landing, "sale_order", files_per_batch)
+            .select("id", "driver_uid", F.col("create_date").cast("timestamp").alias("event_time"))
+            .withWatermark("event_time", RIDER_DAY_LATENESS).dropDuplicatesWithinWatermark(["id"])
+            .groupBy("driver_uid", F.window("event_time", "1 day").alias("span")).agg(F.count("*").alias("orders")))
+    append = merge.append_results(wh, "rider_daily_orders_final", "rider_daily_orders_final")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append(batch.where(F.col("driver_uid").isNotNull()).select(
+            "driver_uid", F.to_date("span.start").alias("day"), "orders"), batch_id)
+
+    return _run(days, sink, checkpoint, available_now, "rider_daily_orders_final")
+
+
+def end_sale_orders(spark: SparkSession, landing: str) -> None:
+    """Declare the landed sale orders complete, so that the next run closes all open days.
+
+    Lands one row without an id or rider, dated later than any order can be.
+    """
+    schema = SOURCE_SCHEMAS["sale_order"]
+    columns = T.StructType.fromDDL(schema).names
+    last = tuple(LAST_MOMENT if c == "create_date" else None for c in columns)
+    spark.createDataFrame([last], schema).write.mode("append").parquet(f"{landing.rstrip('/')}/sale_order")
+
+
 def payout_line_upsert(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep ``payout_lines``: each line id in its newest landed version by ``write_date``."""

@@ -63,6 +63,34 @@ def append_new_keys(wh: Warehouse, table: str, key: str, stream: str) -> Callabl
     return merge
 
 
+def append_results(wh: Warehouse, table: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending what a query emits, each micro-batch once."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= last_batch(wh, stream, query_id(batch)):
+            return
+        _commit(wh, [wh.stage(table, batch, "append")], stream, query_id(batch), batch_id)
+    return merge
+
+
+def add_counts(wh: Warehouse, rows_table: str, key: str, totals_table: str, group_keys: list[str],
+               stream: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function keeping ``orders``, the number of distinct keys per group.
+
+    Each key counts in the group of its first row. A micro-batch adds the counts of its new
+    keys to the stored ones, so rows of earlier batches are not counted again.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= last_batch(wh, stream, query_id(batch)):
+            return
+        staged_rows = wh.stage(rows_table, _unseen(wh, rows_table, batch, key), "append")
+        fresh = wh.spark.read.schema(batch.schema).parquet(f"{wh.root}/{staged_rows.folder}")
+        counts = fresh.groupBy(*group_keys).agg(F.count("*").alias("orders"))
+        if wh.has(totals_table):
+            counts = wh.read(totals_table).unionByName(counts).groupBy(*group_keys).agg(F.sum("orders").alias("orders"))
+        _commit(wh, [staged_rows, wh.stage(totals_table, counts, "replace")], stream, query_id(batch), batch_id)
+    return merge
+
+
 def upsert_latest(wh: Warehouse, table: str, key: str, order: str, stream: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping each key's row with the greatest ``order`` value.
 
