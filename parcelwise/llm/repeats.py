@@ -10,12 +10,15 @@ segment, so all occurrences of a window meet where the segments of its anchor me
 2. For these an enhanced suffix array is built per anchor. A stack scan over its common
    prefixes yields the interval tree; intervals whose occurrences differ in the byte before
    them are the maximal repeats, each with all its occurrences. All but the earliest go.
+3. An anchor of more than `CROWD` different segments, as in a passage that very many texts
+   share, gets no suffix array. Its windows are dealt by their own digests instead, and all
+   but the earliest of each go. Of equal windows read together only the earliest is sent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,9 +31,11 @@ from parcelwise.llm.common import bounded_batches, stored, whole_text
 REPEAT = 100  # bytes
 GRAM = 16  # bytes of an anchor
 BLOCK = 1 << 19  # bytes that are hashed at a time; working memory is some 80 times as much
+CROWD = 1_000  # segments that are compared in one suffix array at most
 LAST = (1 << 63) - 1  # stands for a missing id, which sorts last
 SEGMENT = "doc long, start long, windows int, anchor long, whole long, tied boolean, copied boolean"
 MARK = "doc long, start long, end long, anchor long"
+PART = "anchor long, window long, doc long, start long, end long, data binary, copied boolean"
 
 
 def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
@@ -137,23 +142,54 @@ def _marks(rows: pd.DataFrame, repeat: int) -> pd.DataFrame:
                          "anchor": rows["anchor"].astype("Int64")})
 
 
+def _deal(batches: Iterator[pd.DataFrame], repeat: int) -> Iterator[pd.DataFrame]:
+    """Segments with their bytes; those of crowded anchors as single windows and runs of copies."""
+    columns = [c.split()[0] for c in PART.split(", ")]
+    for batch in batches:
+        crowded = batch["crowded"].to_numpy(bool)
+        yield batch[~crowded].assign(window=0, copied=False)[columns]
+        rest = batch[crowded].sort_values(["doc", "start"])
+        for at in range(0, len(rest), CROWD):
+            seen: dict[tuple[int, int], tuple[int, int]] = {}
+            found: list[tuple] = []
+            for row in rest.iloc[at:at + CROWD].itertuples(index=False):
+                run = None  # where a run of copies began
+                for i in range(len(row.data) - repeat + 1):
+                    window, start = xxhash.xxh3_64_intdigest(row.data[i:i + repeat]) - (1 << 63), row.start + i
+                    if seen.setdefault((row.anchor, window), (row.doc, start)) != (row.doc, start):
+                        run = start if run is None else run
+                        continue
+                    if run is not None:
+                        found.append((row.anchor, 0, row.doc, run, start - 1 + repeat, None, True))
+                        run = None
+                    found.append((row.anchor, window, row.doc, start, start + repeat, None, False))
+                if run is not None:
+                    found.append((row.anchor, 0, row.doc, run, row.end, None, True))
+            yield pd.DataFrame(found, columns=columns)
+
+
 def _compare(batches: Iterator[pd.DataFrame], repeat: int) -> Iterator[pd.DataFrame]:
-    """Read segments with their bytes in order of anchor and yield the repeated spans."""
+    """Read segments and windows in order of anchor, window and place and yield the repeated spans."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
     found: list[tuple[int, int, int]] = []
-    for _, group in groupby(rows, key=lambda row: row.anchor):
-        parts = list(group)
-        for length, places in maximal_repeats([p.data for p in parts], repeat):
-            spots = {(parts[k].doc, parts[k].start + i) for k, i in places}
-            first = min(spots)
-            found += [(doc, start, start + length) for doc, start in spots if (doc, start) != first]
+    for _, group in groupby(rows, key=lambda row: (row.anchor, row.window, row.copied)):
+        head = next(group)
+        if head.data is None:
+            found += [(row.doc, row.start, row.end) for row in chain([head], group)
+                      if row.copied or (row.doc, row.start) != (head.doc, head.start)]
+        else:
+            parts = [head, *group]
+            for length, places in maximal_repeats([p.data for p in parts], repeat):
+                spots = {(parts[k].doc, parts[k].start + i) for k, i in places}
+                first = min(spots)
+                found += [(doc, start, start + length) for doc, start in spots if (doc, start) != first]
         if len(found) > 50_000:
             yield pd.DataFrame(found, columns=["doc", "start", "end"])
             found = []
     yield pd.DataFrame(found, columns=["doc", "start", "end"])
 
 
-def repeated_spans(texts: DataFrame, repeat: int = REPEAT) -> DataFrame:
+def repeated_spans(texts: DataFrame, repeat: int = REPEAT, crowd: int = CROWD) -> DataFrame:
     """`doc` and its repeated `spans` (start, end in bytes; they may overlap), for texts with repeats.
 
     `texts` has the columns `doc` (long) and `data` (binary).
@@ -183,12 +219,16 @@ def repeated_spans(texts: DataFrame, repeat: int = REPEAT) -> DataFrame:
                    .sortWithinPartitions("anchor", "whole", "doc", "start")
                    .mapInPandas(lambda batches: _mark_copies(batches, repeat), MARK), "repeat-marks")
 
-    shared = marks.where("anchor is not null").groupBy("doc") \
-        .agg(F.collect_list(F.struct("anchor", "start", "end")).alias("parts"))
+    shared = marks.where("anchor is not null")
+    crowded = shared.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    shared = shared.join(crowded, "anchor", "left").groupBy("doc") \
+        .agg(F.collect_list(F.struct("anchor", "start", "end", F.col("n").isNotNull().alias("crowded"))).alias("parts"))
     compared = texts.join(shared, "doc").select("doc", F.explode(F.transform("parts", lambda p: F.struct(
-        p["anchor"].alias("anchor"), p["start"].alias("start"),
+        p["anchor"].alias("anchor"), p["start"].alias("start"), p["end"].alias("end"), p["crowded"].alias("crowded"),
         F.substring("data", (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")).alias("data")))).alias("p")) \
-        .select("doc", "p.*").repartition("anchor").sortWithinPartitions("anchor", "doc", "start") \
+        .select("doc", "p.*").mapInPandas(lambda batches: _deal(batches, repeat), PART) \
+        .withColumn("window", F.when(F.col("copied"), F.xxhash64("doc", "start")).otherwise(F.col("window"))) \
+        .repartition("anchor", "window").sortWithinPartitions("anchor", "window", "copied", "doc", "start") \
         .mapInPandas(lambda batches: _compare(batches, repeat), "doc long, start long, end long")
     return marks.where("anchor is null").select("doc", "start", "end").union(compared) \
         .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
