@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm import (exact, licenses, packing, pieces, quality, repeats, simhash, token_counts, toxicity,
-                            warc)
+                            warc, whitening)
 from parcelwise.session import fresh_folder
 
 
@@ -86,3 +86,14 @@ def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's tokens placed into sequences of 2,048 with documents like it."""
     return packing.pack_sequences(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"), window=2048)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings, rounded to 1/64, along the 16 strongest components of the distinct ones."""
+    grid = whitening.to_grid("embedding", scale=64, offset=1_000_000)
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", grid.alias("vector"))
+    model = whitening.fit_whitening(vectors, components=16)
+    return whitening.whiten(vectors, model).select(
+        F.col("id").alias("vec_id"), "component", F.lit(model.count if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", "explained",
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
