@@ -5,8 +5,11 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from parcelwise.session import fresh_folder
 
@@ -47,3 +50,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def bounded_batches(spark: SparkSession, megabytes: int = 12) -> None:
     """Hand texts to Python in batches of a few megabytes, however long they are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a schema given as text."""
+    return to_arrow_schema(StructType.fromDDL(ddl))

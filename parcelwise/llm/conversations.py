@@ -22,10 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from parcelwise.llm.common import WORD, bounded_batches, stored, whole_text
+from parcelwise.llm.common import WORD, arrow_schema, bounded_batches, stored, whole_text
 
 # Turns of a block: a power of two.
 BLOCK = 512
@@ -225,9 +223,9 @@ def _repair(turns: DataFrame, use: Callable, schema: str) -> DataFrame:
         rows = (row for batch in batches for row in batch.to_pylist())
         results = (result for name, group in groupby(rows, itemgetter("conv_id")) for result in use(name, group))
         while chunk := list(islice(results, 1000)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+            yield pa.RecordBatch.from_pylist(chunk, columns)
 
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema.format(**kind)))
+    columns = arrow_schema(schema.format(**kind))
     return records.mapInArrow(each, schema.format(**kind))
 
 

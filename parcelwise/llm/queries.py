@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import (exact, licenses, packing, pieces, quality, repeats, simhash, token_counts, toxicity,
-                            warc, whitening)
+from parcelwise.llm import (exact, language_model, licenses, packing, pieces, quality, repeats, simhash, token_counts,
+                            toxicity, warc, whitening)
 from parcelwise.session import fresh_folder
 
 
@@ -97,3 +97,10 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("id").alias("vec_id"), "component", F.lit(model.count if model else 0).cast("long").alias("n"),
         F.col("deviation").cast("long").alias("deviation"), "whitened", "explained",
         F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a model of word pairs; a tenth of the ids is held out of it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = language_model.score_documents(_table(spark, sf_dir, "documents"), learn_from=~held_out, order=2)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
