@@ -5,8 +5,8 @@ uniform one. How they are mixed depends on how often the context was seen. The w
 learned by expectation-maximisation on documents left out of the counts.
 
 The counts grow with the collection and are never gathered. Each batch of texts sends its
-distinct n-grams, as sorted 64-bit keys, to the tasks that count them, and gets back only
-the counts that differ from its own. Two different n-grams share a key with odds of about
+distinct n-grams, as sorted 64-bit keys, to the tasks that count them, and gets back the
+sums in the same order. Two different n-grams share a key with odds of about
 one in 40 for a billion n-grams; their counts are then added.
 """
 
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from parcelwise.llm.common import arrow_schema, bounded_batches, stored, whole_text
 
 # Text counted by one task at a time, in bytes.
-ROUTE_BYTES = 32 << 20
+ROUTE_BYTES = 16 << 20
+# Megabytes of text whose n-grams are sent together.
+BATCH_MEGABYTES = 6
 # What a document is used for: counting, learning the weights, or neither.
 COUNTED, DELETED, HELD_OUT = range(3)
 EM_ROUNDS = 12
@@ -44,14 +46,17 @@ class Mixture:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all highest bytes first: the equal ones of sorted or small numbers then compress away."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Compressed numbers, byte by byte of each: the high bytes of sorted or small numbers are nearly all equal."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(data: list[bytes], dtype: type) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    parts = [np.ascontiguousarray(np.frombuffer(d, np.uint8).reshape(size, -1).T).view(dtype).ravel() for d in data]
-    return np.concatenate([np.zeros(0, dtype), *parts])
+def _unpack(data: list[bytes], sizes: list[int], dtype: type) -> np.ndarray:
+    """The numbers of several packs, one pack after the other; `sizes` tells how many are in each."""
+    width, parts = np.dtype(dtype).itemsize, [np.zeros(0, dtype)]
+    for packed, size in zip(data, sizes):
+        plain = np.frombuffer(pa.decompress(packed, size * width, "zstd"), np.uint8)
+        parts.append(np.ascontiguousarray(plain.reshape(width, size).T).view(dtype).ravel())
+    return np.concatenate(parts)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,110 +93,96 @@ def _grams(word_keys: np.ndarray, sequence: np.ndarray, order: int) -> Iterator[
         yield keys, places
 
 
-def _own_counts(places: np.ndarray, roles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.bincount(places[roles == role], minlength=size) for role in (COUNTED, DELETED))
-
-
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     """For every document, how often each of its n-grams occurs in the learning documents.
 
     `docs` has id, text and role. The result has id, role, one array per order (`all1`, ...)
     with a count per token and, for the deleted documents, arrays over the counted documents
-    only (`kept1`, ...). Rows without an id and a role hold totals.
+    only (`kept1`, ...). Rows without a role hold totals.
     """
-    spark = docs.sparkSession
-    bounded_batches(spark)
+    bounded_batches(docs.sparkSession, BATCH_MEGABYTES)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    route_bits = max(0, (size // ROUTE_BYTES).bit_length())
+    route_bits = (size // ROUTE_BYTES).bit_length()
     id_type = docs.schema["id"].dataType.simpleString()
-    message = f"route int, batch long, kind string, id {id_type}, role int, a binary, b binary, c binary"
+    message = f"route int, batch long, kind string, id {id_type}, role int, size int, a binary, b binary, c binary"
+    sent = arrow_schema(message)
+
+    def in_key_order(grams: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([keys for keys, _ in grams])
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             if not batch.num_rows:
                 continue
             name = (TaskContext.get().partitionId() << 32) + number
+            home = name % (1 << route_bits)
             word_keys, sequence, lengths = _tokens(batch.column("text"))
-            roles = batch.column("role").to_numpy()
-            rows = [(name % (1 << route_bits), name, "words", None, None, _pack(word_keys), None, None)]
-            ends = np.cumsum(lengths)
+            roles, ends = batch.column("role").to_numpy(), np.cumsum(lengths)
+            rows = [(home, name, "words", None, None, len(word_keys), _pack(word_keys), None, None)]
             for id_, role, start, end in zip(batch.column("id").to_pylist(), roles.tolist(), ends - lengths, ends):
-                rows.append((name % (1 << route_bits), name, "text", id_, role, _pack(sequence[start:end]), None, None))
-            found = [(keys, *_own_counts(places, np.repeat(roles, lengths), len(keys)))
-                     for keys, places in _grams(word_keys, sequence, order)]
-            keys, counted, deleted = (np.concatenate(parts) for parts in zip(*found))
-            sort = np.argsort(keys)
-            keys, counted, deleted = keys[sort], counted[sort].astype(np.int32), deleted[sort].astype(np.int32)
-            routes = (keys >> np.uint64(64 - route_bits)).astype(np.int32) if route_bits else np.zeros(len(keys), int)
-            cuts = np.append(np.flatnonzero(np.diff(routes, prepend=-1)), len(keys))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                rows.append((int(routes[a]), name, "grams", None, None, _pack(keys[a:b]), _pack(counted[a:b]),
-                             _pack(deleted[a:b])))
-            yield _batch(rows, sent)
+                rows.append((home, name, "text", id_, role, end - start, _pack(sequence[start:end]), None, None))
+            grams = list(_grams(word_keys, sequence, order))
+            keys, sort = in_key_order(grams)
+            roles = np.repeat(roles, lengths)
+            own = [np.concatenate([np.bincount(places[roles == role], minlength=len(found)) for found, places in grams])
+                   [sort].astype(np.int32) for role in (COUNTED, DELETED)]
+            cuts = np.searchsorted(keys, np.arange(1 << route_bits, dtype=np.uint64) << np.uint64(64 - route_bits)) \
+                if route_bits else np.zeros(1, int)
+            for route, (start, end) in enumerate(zip(cuts, np.append(cuts[1:], len(keys)))):
+                if end > start:
+                    rows.append((route, name, "grams", None, None, end - start,
+                                 *[_pack(values[start:end]) for values in (keys, *own)]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), sent)], schema=sent)
 
     def count(messages: pa.Table) -> pa.Table:
         grams = messages.filter(pc.equal(messages["kind"], "grams"))
-        packed = grams["a"].to_pylist()
-        keys = _unpack(packed, np.uint64)
-        own = [_unpack(grams[c].to_pylist(), np.int32) for c in "bc"]
-        distinct, places = np.unique(keys, return_inverse=True)
-        total = [np.bincount(places, weights=counts, minlength=len(distinct)).astype(np.int64) for counts in own]
-        news = (total[0][places] != own[0]) | (total[1][places] != own[1])
-        ends = np.cumsum([len(data) // 8 for data in packed])
-        rows = []
-        for name, start, end in zip(grams["batch"].to_pylist(), np.append(0, ends[:-1]), ends):
-            told = np.flatnonzero(news[start:end]) + start
-            if len(told):
-                rows.append((0, name, "grams", None, None, _pack(keys[told]),
-                             *[_pack(counts[places[told]]) for counts in total]))
+        sizes = grams["size"].to_pylist()
+        distinct, places = np.unique(_unpack(grams["a"].to_pylist(), sizes, np.uint64), return_inverse=True)
+        counted, deleted = (np.bincount(places, _unpack(grams[c].to_pylist(), sizes, np.int32), len(distinct))
+                            .astype(np.int64) for c in "bc")
+        ends = np.cumsum(sizes, dtype=int)
+        for i, column in ((6, counted + deleted), (7, counted)):
+            replies = [_pack(column[places[end - size:end]]) for size, end in zip(sizes, ends)]
+            grams = grams.set_column(i, sent[i], pa.array(replies, pa.binary()))
+        grams = grams.set_column(8, sent[8], pa.nulls(len(sizes), pa.binary()))
         words = (distinct & np.uint64(1)).astype(bool)
-        tokens = [int(counts[words].sum()) for counts in total]
-        known = int(np.sum(words & (total[0] + total[1] > 0)))
-        rows.append((0, -1, "totals", None, None, _pack(np.array([*tokens, known])), None, None))
-        return pa.concat_tables([messages.filter(pc.not_equal(messages["kind"], "grams")).cast(sent),
-                                 pa.Table.from_batches([_batch(rows, sent)])])
+        totals = np.array([counted[words].sum(), deleted[words].sum(), np.sum(words & (counted + deleted > 0))])
+        return pa.concat_tables([
+            grams.cast(sent), messages.filter(pc.not_equal(messages["kind"], "grams")).cast(sent),
+            pa.Table.from_pylist([{"route": 0, "batch": -1, "kind": "totals", "size": 3, "a": _pack(totals)}], sent)])
 
     names = [f"{part}{size}" for part in ("all", "kept") for size in range(1, order + 1)]
+    counts = f"id {id_type}, role int, " + ", ".join(f"{name} array<long>" for name in names)
+    columns = arrow_schema(counts)
 
     def look_up(messages: pa.Table) -> pa.Table:
-        parts = {kind: messages.filter(pc.equal(messages["kind"], kind)) for kind in ("words", "text", "grams", "totals")}
-        if parts["totals"].num_rows:
-            totals = _unpack(parts["totals"]["a"].to_pylist(), np.int64).reshape(-1, 3).sum(axis=0)
-            return pa.Table.from_pylist([{"all1": totals.tolist()}], counts_schema)
-        word_keys = _unpack(parts["words"]["a"].to_pylist(), np.uint64)
-        texts = parts["text"]
-        packed = texts["a"].to_pylist()
-        lengths, sequence = np.array([len(data) // 4 for data in packed]), _unpack(packed, np.int32)
-        role = texts["role"].to_numpy()
-        keys = _unpack(parts["grams"]["a"].to_pylist(), np.uint64)
-        sort = np.argsort(keys)
-        keys = keys[sort]
-        told = [_unpack(parts["grams"][c].to_pylist(), np.int64)[sort] for c in "bc"]
-        columns, kept_lengths = {}, np.where(role == DELETED, lengths, 0)
-        is_kept = np.repeat(role == DELETED, lengths)
-        for size, (own_keys, places) in enumerate(_grams(word_keys, sequence, order), 1):
-            counts = list(_own_counts(places, np.repeat(role, lengths), len(own_keys)))
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, own_keys), len(keys) - 1)
-                hit = keys[at] == own_keys
-                for mine, theirs in zip(counts, told):
-                    mine[hit] = theirs[at[hit]]
-            columns[f"all{size}"] = _lists((counts[0] + counts[1])[places], lengths)
-            columns[f"kept{size}"] = _lists(counts[0][places[is_kept]], kept_lengths)
-        return pa.table([texts["id"], texts["role"], *[columns[name] for name in names]], schema=counts_schema)
+        def numbers(kind: str, column: str, dtype: type) -> np.ndarray:
+            rows = messages.filter(pc.equal(messages["kind"], kind)).sort_by("route") if kind == "grams" \
+                else messages.filter(pc.equal(messages["kind"], kind))
+            return _unpack(rows[column].to_pylist(), rows["size"].to_pylist(), dtype)
+
+        if messages["batch"][0].as_py() < 0:
+            totals = numbers("totals", "a", np.int64).reshape(-1, 3).sum(axis=0)
+            return pa.Table.from_pylist([{"all1": totals.tolist()}], columns)
+        texts = messages.filter(pc.equal(messages["kind"], "text"))
+        lengths, deleted = texts["size"].to_numpy().astype(int), texts["role"].to_numpy() == DELETED
+        grams = list(_grams(numbers("words", "a", np.uint64), numbers("text", "a", np.int32), order))
+        _, sort = in_key_order(grams)
+        found, total, kept = {}, np.empty(len(sort), np.int64), np.empty(len(sort), np.int64)
+        total[sort], kept[sort] = numbers("grams", "a", np.int64), numbers("grams", "b", np.int64)
+        start = 0
+        for size, (keys, places) in enumerate(grams, 1):
+            found[f"all{size}"] = _lists(total[start + places], lengths)
+            found[f"kept{size}"] = _lists(kept[start + places[np.repeat(deleted, lengths)]], np.where(deleted, lengths, 0))
+            start += len(keys)
+        return pa.table([texts["id"], texts["role"], *[found[name] for name in names]], schema=columns)
 
-    sent = arrow_schema(message)
-    counts = f"id {id_type}, role int, " + ", ".join(f"{name} array<long>" for name in names)
-    counts_schema = arrow_schema(counts)
     return docs.select("id", "text", "role").mapInArrow(send, message).groupBy("route").applyInArrow(count, message) \
         .groupBy("batch").applyInArrow(look_up, counts)
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)],
-                                      schema=schema)
-
-
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values))
 
