@@ -93,94 +93,108 @@ def _grams(word_keys: np.ndarray, sequence: np.ndarray, order: int) -> Iterator[
         yield keys, places
 
 
+def _in_key_order(grams: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all orders, sorted, and where each stood."""
+    keys = np.concatenate([found for found, _ in grams])
+    sort = np.argsort(keys, kind="stable")
+    return keys[sort], sort
+
+
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches with a number of their own, the same whenever the same rows are read again."""
+    for number, batch in enumerate(batches):
+        if batch.num_rows:
+            yield (TaskContext.get().partitionId() << 32) + number, batch
+            pa.default_memory_pool().release_unused()
+
+
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     """For every document, how often each of its n-grams occurs in the learning documents.
 
-    `docs` has id, text and role. The result has id, role, one array per order (`all1`, ...)
-    with a count per token and, for the deleted documents, arrays over the counted documents
-    only (`kept1`, ...). Rows without a role hold totals.
+    `docs` has id, text and role. It is read twice, once for the n-grams and once for the
+    texts that their sums are looked up for; a table that changes in between is an error. The result
+    has id, role, one array per order (`all1`, ...) with a count per token and, for the
+    deleted documents, arrays over the counted documents only (`kept1`, ...). Rows without a
+    role hold totals.
     """
     bounded_batches(docs.sparkSession, BATCH_MEGABYTES)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     route_bits = (size // ROUTE_BYTES).bit_length()
     id_type = docs.schema["id"].dataType.simpleString()
-    message = f"route int, batch long, kind string, id {id_type}, role int, size int, a binary, b binary, c binary"
-    sent = arrow_schema(message)
+    names = [f"{part}{size}" for part in ("all", "kept") for size in range(1, order + 1)]
+    gram_ddl = "route int, batch long, size int, keys binary, counted binary, deleted binary"
+    sum_ddl = "route int, batch long, size int, total binary, kept binary"
+    text_ddl = f"batch long, id {id_type}, role int, size int, tokens binary, word_keys binary"
+    count_ddl = f"id {id_type}, role int, " + ", ".join(f"{name} array<long>" for name in names)
+    gram_schema, sum_schema, text_schema, count_schema = map(arrow_schema, (gram_ddl, sum_ddl, text_ddl, count_ddl))
 
-    def in_key_order(grams: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([keys for keys, _ in grams])
-        order = np.argsort(keys, kind="stable")
-        return keys[order], order
+    def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
-            name = (TaskContext.get().partitionId() << 32) + number
-            home = name % (1 << route_bits)
+    def send_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, batch in _named(batches):
             word_keys, sequence, lengths = _tokens(batch.column("text"))
-            roles, ends = batch.column("role").to_numpy(), np.cumsum(lengths)
-            rows = [(home, name, "words", None, None, len(word_keys), _pack(word_keys), None, None)]
-            for id_, role, start, end in zip(batch.column("id").to_pylist(), roles.tolist(), ends - lengths, ends):
-                rows.append((home, name, "text", id_, role, end - start, _pack(sequence[start:end]), None, None))
             grams = list(_grams(word_keys, sequence, order))
-            keys, sort = in_key_order(grams)
-            roles = np.repeat(roles, lengths)
+            keys, sort = _in_key_order(grams)
+            roles = np.repeat(batch.column("role").to_numpy(), lengths)
             own = [np.concatenate([np.bincount(places[roles == role], minlength=len(found)) for found, places in grams])
                    [sort].astype(np.int32) for role in (COUNTED, DELETED)]
-            cuts = np.searchsorted(keys, np.arange(1 << route_bits, dtype=np.uint64) << np.uint64(64 - route_bits)) \
-                if route_bits else np.zeros(1, int)
-            for route, (start, end) in enumerate(zip(cuts, np.append(cuts[1:], len(keys)))):
-                if end > start:
-                    rows.append((route, name, "grams", None, None, end - start,
-                                 *[_pack(values[start:end]) for values in (keys, *own)]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), sent)], schema=sent)
-
-    def count(messages: pa.Table) -> pa.Table:
-        grams = messages.filter(pc.equal(messages["kind"], "grams"))
+            cuts = [0]
+            if route_bits:
+                cuts = np.searchsorted(keys, np.arange(1 << route_bits, dtype=np.uint64) << np.uint64(64 - route_bits))
+            yield batch_of([(route, name, end - start, *[_pack(values[start:end]) for values in (keys, *own)])
+                            for route, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(keys)])) if end > start],
+                           gram_schema)
+
+    def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, batch in _named(batches):
+            word_keys, sequence, lengths = _tokens(batch.column("text"))
+            texts = np.split(sequence, np.cumsum(lengths)[:-1])
+            ids, roles = batch.column("id").to_pylist(), batch.column("role").to_pylist()
+            rows = [(name, id_, role, len(text), _pack(text), None) for id_, role, text in zip(ids, roles, texts)]
+            yield batch_of([(name, None, None, len(word_keys), None, _pack(word_keys)), *rows], text_schema)
+
+    def add_up(grams: pa.Table) -> pa.Table:
         sizes = grams["size"].to_pylist()
-        distinct, places = np.unique(_unpack(grams["a"].to_pylist(), sizes, np.uint64), return_inverse=True)
-        counted, deleted = (np.bincount(places, _unpack(grams[c].to_pylist(), sizes, np.int32), len(distinct))
-                            .astype(np.int64) for c in "bc")
-        ends = np.cumsum(sizes, dtype=int)
-        for i, column in ((6, counted + deleted), (7, counted)):
-            replies = [_pack(column[places[end - size:end]]) for size, end in zip(sizes, ends)]
-            grams = grams.set_column(i, sent[i], pa.array(replies, pa.binary()))
-        grams = grams.set_column(8, sent[8], pa.nulls(len(sizes), pa.binary()))
+        keys, counted, deleted = (_unpack(grams[name].to_pylist(), sizes, dtype) for name, dtype in
+                                  (("keys", np.uint64), ("counted", np.int32), ("deleted", np.int32)))
+        distinct, places = np.unique(keys, return_inverse=True)
+        counted, deleted = (np.bincount(places, own, len(distinct)).astype(np.int64) for own in (counted, deleted))
+        rows = [(route, name, len(asked), _pack((counted + deleted)[asked]), _pack(counted[asked]))
+                for route, name, asked in zip(grams["route"].to_pylist(), grams["batch"].to_pylist(),
+                                              np.split(places, np.cumsum(sizes)[:-1]))]
         words = (distinct & np.uint64(1)).astype(bool)
         totals = np.array([counted[words].sum(), deleted[words].sum(), np.sum(words & (counted + deleted > 0))])
-        return pa.concat_tables([
-            grams.cast(sent), messages.filter(pc.not_equal(messages["kind"], "grams")).cast(sent),
-            pa.Table.from_pylist([{"route": 0, "batch": -1, "kind": "totals", "size": 3, "a": _pack(totals)}], sent)])
-
-    names = [f"{part}{size}" for part in ("all", "kept") for size in range(1, order + 1)]
-    counts = f"id {id_type}, role int, " + ", ".join(f"{name} array<long>" for name in names)
-    columns = arrow_schema(counts)
-
-    def look_up(messages: pa.Table) -> pa.Table:
-        def numbers(kind: str, column: str, dtype: type) -> np.ndarray:
-            rows = messages.filter(pc.equal(messages["kind"], kind)).sort_by("route") if kind == "grams" \
-                else messages.filter(pc.equal(messages["kind"], kind))
-            return _unpack(rows[column].to_pylist(), rows["size"].to_pylist(), dtype)
-
-        if messages["batch"][0].as_py() < 0:
-            totals = numbers("totals", "a", np.int64).reshape(-1, 3).sum(axis=0)
-            return pa.Table.from_pylist([{"all1": totals.tolist()}], columns)
-        texts = messages.filter(pc.equal(messages["kind"], "text"))
+        return pa.Table.from_batches([batch_of([*rows, (0, -1, len(totals), _pack(totals), None)], sum_schema)])
+
+    def look_up(texts: pa.Table, sums: pa.Table) -> pa.Table:
+        sums = sums.sort_by("route")
+        sizes = sums["size"].to_pylist()
+        in_order = _unpack(sums["total"].to_pylist(), sizes, np.int64)
+        if not texts.num_rows and sums["batch"][0].as_py() < 0:
+            return pa.Table.from_pylist([{"all1": in_order.reshape(-1, 3).sum(axis=0).tolist()}], count_schema)
+        words, texts = texts.filter(pc.is_null(texts["tokens"])), texts.filter(pc.is_valid(texts["tokens"]))
+        word_keys = _unpack(words["word_keys"].to_pylist(), words["size"].to_pylist(), np.uint64)
+        sequence = _unpack(texts["tokens"].to_pylist(), texts["size"].to_pylist(), np.int32)
         lengths, deleted = texts["size"].to_numpy().astype(int), texts["role"].to_numpy() == DELETED
-        grams = list(_grams(numbers("words", "a", np.uint64), numbers("text", "a", np.int32), order))
-        _, sort = in_key_order(grams)
-        found, total, kept = {}, np.empty(len(sort), np.int64), np.empty(len(sort), np.int64)
-        total[sort], kept[sort] = numbers("grams", "a", np.int64), numbers("grams", "b", np.int64)
-        start = 0
+        grams = list(_grams(word_keys, sequence, order))
+        _, sort = _in_key_order(grams)
+        if len(sort) != len(in_order):
+            raise ValueError("the documents changed while they were read")
+        total, kept = np.empty_like(in_order), np.empty_like(in_order)
+        total[sort], kept[sort] = in_order, _unpack(sums["kept"].to_pylist(), sizes, np.int64)
+        found, start = {}, 0
         for size, (keys, places) in enumerate(grams, 1):
             found[f"all{size}"] = _lists(total[start + places], lengths)
-            found[f"kept{size}"] = _lists(kept[start + places[np.repeat(deleted, lengths)]], np.where(deleted, lengths, 0))
+            places = places[np.repeat(deleted, lengths)]
+            found[f"kept{size}"] = _lists(kept[start + places], np.where(deleted, lengths, 0))
             start += len(keys)
-        return pa.table([texts["id"], texts["role"], *[found[name] for name in names]], schema=columns)
+        return pa.table([texts["id"], texts["role"], *[found[name] for name in names]], schema=count_schema)
 
-    return docs.select("id", "text", "role").mapInArrow(send, message).groupBy("route").applyInArrow(count, message) \
-        .groupBy("batch").applyInArrow(look_up, counts)
+    docs = docs.select("id", "text", "role")
+    sums = docs.mapInArrow(send_grams, gram_ddl).groupBy("route").applyInArrow(add_up, sum_ddl)
+    return docs.mapInArrow(send_texts, text_ddl).groupBy("batch").cogroup(sums.groupBy("batch")) \
+        .applyInArrow(look_up, count_ddl)
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -252,13 +266,14 @@ def score_documents(docs: DataFrame, learn_from: Column, order: int = 3) -> Data
     ones), train_tokens, base_score (single words with 0.1 added to each count) and
     score. A tenth of the learning documents, dealt by text so that copies stay together,
     sets the mixing weights. A null text is empty, and a null in `learn_from` means no.
-    Repeated rows and null ids stay. A task holds a batch of texts, one at least.
+    Repeated rows and null ids stay. A task holds a batch of texts, one at least. `docs` is read
+    twice and must give the same rows in the same order, as a stored table does.
     """
     text = whole_text("text")
     role = F.when(~F.coalesce(learn_from, F.lit(False)), HELD_OUT) \
         .when(F.pmod(F.xxhash64(text), F.lit(10)) == 0, DELETED).otherwise(COUNTED)
-    counts = stored(_count_grams(docs.select(F.col("doc_id").alias("id"), text.alias("text"), role.alias("role")), order),
-                    "grams")
+    texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"), role.alias("role"))
+    counts = stored(_count_grams(texts, order), "grams", compression="zstd")
     model = fit_mixture(counts, order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
