@@ -7,12 +7,13 @@ that rider. Rates per distance and per worked hour come from the same payout lin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, Bound, as_timestamp
 from parcelwise.functions.scalar import decimal_ratio, round_money
 from parcelwise.operators.joins import update_from
+from parcelwise.operators.periods import join_moments, period_blocks
 
 ORDER_COST_COLUMNS = [
     "order_id", "order_name", "rider_id", "order_create_date", "total_orders_in_payout_period",
@@ -21,38 +22,29 @@ ORDER_COST_COLUMNS = [
 ]
 
 
-def _daily_coverage(details: DataFrame) -> DataFrame:
-    """Per rider and calendar day, payout-line sums split by how the day is covered.
+def _half_day(time: Column) -> Column:
+    """Midnights as even and all later times of a day as odd numbers, in order."""
+    day = F.to_date(time)
+    return 2 * F.unix_date(day) + F.when(time == day.cast("timestamp_ntz"), 0).otherwise(1)
 
-    A line with period ``[from, to]`` (dates read as midnight) contains an order time
-    on day ``d`` when ``from <= d < to``, or when ``d == to`` and the time is exactly
-    midnight. Expanding each period to its days (a week or so) and summing per
-    rider and day turns the range join into an equi-join with at most one row per
-    key, so a rider with many lines and orders never meets in an orders-times-periods
-    product.
-    """
-    lines = details.where(F.col("rider_id").isNotNull() & F.col("payout_from_date").isNotNull()
-                          & F.col("payout_to_date").isNotNull()
-                          & (F.col("payout_from_date") <= F.col("payout_to_date")))
-    days = lines.select(
-        "rider_id", "payout_to_date", "no_of_orders", "total_payout",
-        F.explode(F.sequence(F.col("payout_from_date"), F.col("payout_to_date"))).alias("day"))
-    edge = F.col("day") == F.col("payout_to_date")
-
-    def part(cond, col):
-        return F.when(cond, F.col(col))
-
-    return days.groupBy("rider_id", "day").agg(
-        F.sum(part(~edge, "no_of_orders")).alias("full_orders"),
-        F.sum(part(~edge, "total_payout")).alias("full_payout"),
-        F.sum(part(edge, "no_of_orders")).alias("edge_orders"),
-        F.sum(part(edge, "total_payout")).alias("edge_payout"),
-    )
 
+def _period_sums(orders: DataFrame, details: DataFrame, whole_day: bool) -> DataFrame:
+    """Per rider and half-day with orders, payout-line sums over the periods that contain it.
 
-def _add_nullable(a, b):
-    """SQL ``SUM`` over the union of two groups: NULL only when both parts are NULL."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+    The bounds of a period are midnights, so a period ends with the midnight of its last
+    day unless ``whole_day``. Lines are summed per rider and block of half-days before they
+    meet the orders' half-days, so a rider with many lines and orders never meets in an
+    orders-times-periods product, and an open-ended period costs no more than a few rows.
+    """
+    last = 2 * F.unix_date("payout_to_date") + int(whole_day)
+    blocks = details.select(
+        F.col("rider_id").alias("driver_uid"), "no_of_orders", "total_payout",
+        F.inline(period_blocks(2 * F.unix_date("payout_from_date"), last)))
+    blocks = blocks.groupBy("driver_uid", "power", "block").agg(
+        F.sum("no_of_orders").alias("p_orders"), F.sum("total_payout").alias("p_payout"))
+    return join_moments(orders.select("driver_uid", "half_day").distinct(), blocks, "driver_uid", "half_day") \
+        .groupBy("driver_uid", "half_day").agg(
+            F.sum("p_orders").alias("p_orders"), F.sum("p_payout").cast("decimal(28,4)").alias("p_payout"))
 
 
 def rider_order_costs(sale_orders: DataFrame, details: DataFrame, start: Bound = DEFAULT_START,
@@ -73,23 +65,13 @@ def rider_order_costs(sale_orders: DataFrame, details: DataFrame, start: Bound =
     orders = (sale_orders.where(window)
               .groupBy("id", "erp_order_name", "driver_uid", "create_date")
               .agg(F.count(F.lit(1)).alias("copies"))
-              .withColumn("day", F.to_date("create_date")))
-
-    coverage = _daily_coverage(details)
-    cov = coverage.select(F.col("rider_id").alias("cov_rider"), F.col("day").alias("cov_day"),
-                          "full_orders", "full_payout", "edge_orders", "edge_payout")
-    with_period = orders.join(cov, (orders["driver_uid"] == cov["cov_rider"]) & (orders["day"] == cov["cov_day"]),
-                              "left")
-    edge_hit = F.lit(True) if whole_day else (F.col("create_date") == F.col("day").cast("timestamp_ntz"))
-    period_orders = _add_nullable(F.col("full_orders"), F.when(edge_hit, F.col("edge_orders")))
-    period_payout = _add_nullable(F.col("full_payout"), F.when(edge_hit, F.col("edge_payout")))
+              .withColumn("half_day", _half_day(F.col("create_date"))))
+    with_period = orders.join(_period_sums(orders, details, whole_day), ["driver_uid", "half_day"], "left")
 
     totals = (details.groupBy("rider_id")
               .agg(F.sum("total_payout").alias("till_payout"), F.sum("no_of_orders").alias("till_orders"))
               .withColumnRenamed("rider_id", "tot_rider"))
-    joined = (with_period.select("id", "erp_order_name", "driver_uid", "create_date", "copies",
-                                 period_orders.alias("p_orders"), period_payout.alias("p_payout"))
-              .join(totals, F.col("driver_uid") == F.col("tot_rider"), "left"))
+    joined = with_period.join(totals, F.col("driver_uid") == F.col("tot_rider"), "left")
 
     copies = F.col("copies")
     p_orders = F.col("p_orders") * copies
