@@ -17,7 +17,7 @@ from parcelwise.functions.cleaning import clean_batch
 from parcelwise.operators import joins
 from parcelwise.plans import costs, extracts, reports
 from parcelwise.plans import warehouse as runs
-from parcelwise.plans.load import STEPS_BY_TARGET, LoadResult, high_water_mark, high_water_mark_frame, incremental_load
+from parcelwise.plans.load import STEPS_BY_TARGET, LoadResult, incremental_load, stored_mark
 from parcelwise.session import fresh_folder
 from parcelwise.sources.snapshot import export_snapshot, read_snapshots
 from parcelwise.sources.store import Warehouse
@@ -125,7 +125,7 @@ def _costed_warehouse(spark: SparkSession, source_dir: str, targets: list[str])
 
 def _order_costs(wh: Warehouse, whole_day: bool = False) -> DataFrame:
     sale_orders = wh.read("sale_orders")
-    mark = high_water_mark(sale_orders, "create_date", default=None)
+    mark = runs.preload_mark(wh)
     return costs.rider_order_costs(sale_orders, wh.read("driver_batch_payout_details"), DEFAULT_START, mark,
                                    whole_day=whole_day)
 
@@ -225,14 +225,8 @@ def high_water_mark_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-water mark of every loaded table after a run up to the end of April, plus an empty table."""
     wh = new_warehouse(spark)
     runs.refresh_warehouse(wh, landed_sources(spark, source_dir), PARTIAL_UNTIL)
-    frames = [high_water_mark_frame(wh.read(t), col).select(F.lit(t).alias("target"), "mark")
-              for t, col in MARKED_TARGETS]
-    empty = wh.read("empty_target", "id bigint, created_on timestamp_ntz")
-    frames.append(high_water_mark_frame(empty, "created_on").select(F.lit("empty_target").alias("target"), "mark"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    marks = [(target, stored_mark(wh, target, col)) for target, col in [*MARKED_TARGETS, ("empty_target", "created_on")]]
+    return spark.createDataFrame(marks, "target string, mark timestamp_ntz")
 
 
 def preload_mark_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,7 +244,7 @@ def _probe_batch(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
     wh = new_warehouse(spark, "probe")
     incremental_load(wh, STEPS_BY_TARGET["sale_orders"], src, PARTIAL_UNTIL)
     target = wh.read("sale_orders")
-    mark = high_water_mark(target, "create_date")
+    mark = stored_mark(wh, "sale_orders", "create_date")
     batch = clean_batch(extracts.sale_orders(src, mark, DEFAULT_UNTIL))
     return target, batch
 

@@ -32,13 +32,32 @@ def lookup_join(fact: DataFrame, dim: DataFrame | None, fact_key: str, columns:
     return joined.drop(key_alias)
 
 
+def code_names(labels: DataFrame | None, codes: Mapping[str, str]) -> dict[str, Column]:
+    """Names of codes out of small code tables that are landed as one table (``code_table, id, name``).
+
+    ``codes`` maps a code table to the column that holds its codes. All tables asked for are read
+    in one pass, into a single row of maps from id to name, so a lookup costs neither a
+    join nor a scan of its own. An unknown code has no name, and without ``labels`` no code has one.
+    """
+    if labels is None:
+        return {table: F.lit(None).cast("string") for table in codes}
+    entry = F.struct("id", "name")
+    maps = labels.where(F.col("code_table").isin(list(codes)) & F.col("id").isNotNull()).agg(F.struct(*[
+        F.map_from_entries(F.collect_set(F.when(F.col("code_table") == table, entry))).alias(table)
+        for table in codes]).alias("maps")).scalar()
+    return {table: F.try_element_at(maps[table], F.col(code).cast("bigint")) for table, code in codes.items()}
+
+
 def join_aggregate(df: DataFrame, detail: DataFrame, keys: list[tuple[str, str]],
-                   aggs: list[Column]) -> DataFrame:
+                   aggs: list[Column], needed: DataFrame | None = None) -> DataFrame:
     """Aggregate detail rows per key first, then left-join, so no row of ``df`` fans out.
 
     ``keys`` pairs a column of ``df`` with the matching detail column; detail rows
-    with a NULL key never match.
+    with a NULL key never match. ``needed`` lists values of one or more detail columns that ``df``
+    can ask for; other detail rows are dropped before they are aggregated.
     """
+    if needed is not None:
+        detail = detail.join(needed, needed.columns, "left_semi")
     detail_cols = [d for _, d in keys]
     agg = detail.groupBy(*detail_cols).agg(*aggs)
     renamed = agg.select(*[F.col(d).alias(f"__k{i}") for i, d in enumerate(detail_cols)],

@@ -21,7 +21,7 @@ from parcelwise.functions.scalar import (CODE_AS_TEXT, DE_CATEGORY_LABELS, DELIV
                                          RIDER_ENUM_FALLBACK, VEHICLE_CATEGORY_LABELS, decode_enum,
                                          localized_text, order_status_label, payment_mode_label,
                                          presence_label, weekday_name)
-from parcelwise.operators.joins import join_aggregate, lookup_join
+from parcelwise.operators.joins import code_names, join_aggregate, lookup_join
 
 Sources = Mapping[str, DataFrame]
 
@@ -62,28 +62,28 @@ def sale_orders(src: Sources, since: Bound = DEFAULT_START, until: Bound = DEFAU
     """
     so = src["sale_order"].where(lookback_window("create_date", since, until, lookback_days))
     so = exclude_values(so, "region_id", excluded_regions)
-    get = src.get
-    df = lookup_join(so, get("order_status"), "order_status_id", {"name": "order_status"})
-    df = lookup_join(df, get("res_partner"), "partner_id", {"name": "customer_name"})
-    df = lookup_join(df, get("partner_segment"), "customer_segment_id", {"name": "customer_segment_name"})
-    df = lookup_join(df, get("item_category"), "item_category_id", {"name": "item_category"})
-    df = lookup_join(df, get("sales_region"), "region_id", {"name": "region_name", "state_id": "region_state_id"},
+    df = lookup_join(so, src.get("res_partner"), "partner_id", {"name": "customer_name"})
+    df = lookup_join(df, src.get("sales_region"), "region_id", {"name": "region_name", "state_id": "region_state_id"},
                      types={"state_id": "bigint"}, small=True)
-    df = lookup_join(df, get("res_currency"), "currency_id", {"name": "currency_name"})
-    df = lookup_join(df, get("payment_mode"), "payment_mode_id", {"name": "payment_mode_name"})
-    df = lookup_join(df, get("hr_employee"), "order_sales_person", {"name": "order_sales_person_name"})
-    df = lookup_join(df, get("product_lines"), "product_line_id", {"name": "product_line"})
-    df = lookup_join(df, get("res_partner_industry"), "industry_id", {"name": "industry_json"})
-    df = lookup_join(df, get("res_country_state"), "region_state_id", {"name": "state_name"})
+    df = lookup_join(df, src.get("hr_employee"), "order_sales_person", {"name": "order_sales_person_name"})
+    names = code_names(src.get("code_labels"), {
+        "order_status": "order_status_id", "partner_segment": "customer_segment_id",
+        "item_category": "item_category_id", "res_currency": "currency_id", "payment_mode": "payment_mode_id",
+        "product_lines": "product_line_id", "res_partner_industry": "industry_id",
+        "res_country_state": "region_state_id"})
     df = null_placeholders(df, {"actual_order_cost": "decimal(18,2)", "estimated_order_cost": "decimal(18,2)"})
+    labels = {
+        "order_status": names["order_status"], "customer_segment_name": names["partner_segment"],
+        "item_category": names["item_category"], "currency_name": names["res_currency"],
+        "payment_mode": names["payment_mode"], "product_line": names["product_lines"],
+        "industry": localized_text(names["res_partner_industry"]), "state_name": names["res_country_state"],
+    }
     sources_of = {
         "erp_order_name": "name", "sale_order_status": "state", "customer_id": "partner_id",
         "till_pickup_distance": "pickup_distance", "order_distance": "deliver_distance",
         "merchant_payment_mode": "merchant_payment_mode_id", "driver_pricing_plan": "pricing_plan",
-        "payment_mode": "payment_mode_name",
     }
-    df = df.withColumn("industry", localized_text("industry_json"))
-    return df.select([F.col(sources_of.get(c, c)).alias(c) for c in SALE_ORDER_COLUMNS])
+    return df.select([labels.get(c, F.col(sources_of.get(c, c))).alias(c) for c in SALE_ORDER_COLUMNS])
 
 
 DELIVERY_ORDER_COLUMNS = [
@@ -123,19 +123,19 @@ def delivery_orders(src: Sources, since: Bound = DEFAULT_START, until: Bound = D
 def customers(src: Sources, since: Bound = DEFAULT_START) -> DataFrame:
     """DMS customers created after ``since``, with the delivery type id and, when landed, its name."""
     c = src["customer_customer"].where(time_window("created_on", since, None))
-    c = lookup_join(c, src.get("settings_customerdeliverytype"), "delivery_type_id", {"name": "delivery_type"})
+    names = code_names(src.get("code_labels"), {"settings_customerdeliverytype": "delivery_type_id"})
     return c.select(
         "id", F.col("name").alias("customer_name"), F.col("phone").alias("customer_phone"),
         F.col("email").alias("customer_email"), "type", "user_status", "customer_key", "payment_mode",
         "created_on", "client_id", "city", F.col("attempt").alias("no_of_attempt"), "delivery_type_id",
-        "delivery_type")
+        names["settings_customerdeliverytype"].alias("delivery_type"))
 
 
 def regions(src: Sources) -> DataFrame:
     """DMS regions with their feature flags; the only extract without a time filter."""
-    r = lookup_join(src["orders_regions"], src.get("orders_states"), "state_id", {"name": "state_name"})
-    return r.select(
-        "id", "region_name", "active_status", "state_id", "state_name", "gst_number", "region_code",
+    names = code_names(src.get("code_labels"), {"orders_states": "state_id"})
+    return src["orders_regions"].select(
+        "id", "region_name", "active_status", "state_id", names["orders_states"].alias("state_name"), "gst_number", "region_code",
         F.col("store_enabled").alias("shop_enabled"), "is_merchant_ondc_orders_accepted",
         "is_ondc_collection_amount_accepted", "is_ondc_enabled", "ondc_collection_amount_limit",
         "is_pincode_config_enabled")
@@ -211,7 +211,8 @@ def driver_attendance(src: Sources, since: Bound = DEFAULT_START, until: Bound =
     df = (ha.join(he, ha["employee_id"] == he["he_id"], "inner")
           .join(vc, F.col("he_vc") == vc["vehicle_category_id"], "inner")
           .join(rg, ha["region_id"] == rg["rg_id"], "inner"))
-    counts = daily_order_counts(src["sale_order"], since, until)
+    executives = he.select(F.col("he_id").alias("driver_id"))
+    counts = daily_order_counts(src["sale_order"].join(executives, "driver_id", "left_semi"), since, until)
     df = join_aggregate(df, counts, [("employee_id", "driver_id"), ("date", "order_day")],
                         [F.sum("order_count").alias("day_orders")])
     return df.select(
@@ -264,7 +265,8 @@ def driver_batch_payout_details(src: Sources, since: Bound = DEFAULT_START, unti
     Lines need a batch with ``period_start <= from_date <= until`` (as dates) and
     ``create_date > since``. Hours and distance are summed over the daily payouts of
     the same batch and exactly the same rider id before joining, so two lines of one
-    rider and batch each get the full sums and nothing fans out.
+    rider and batch each get the full sums and nothing fans out. Payouts of other batches
+    are left out before they are summed, so a load costs what its own batches hold.
     """
     batch = src["driver_batch_payout"].where(
         time_window("from_date", period_start, until, since_closed=True, kind="date")
@@ -280,7 +282,7 @@ def driver_batch_payout_details(src: Sources, since: Bound = DEFAULT_START, unti
     lines = src["driver_batch_payout_lines"]
     df = lines.join(header, lines["batch_payout_id"] == header["b_id"], "inner")
     df = lookup_join(df, src.get("sales_region"), "region_id", {"name": "region_name"}, small=True)
-    df = lookup_join(df, src.get("res_company"), "company_id", {"name": "company_name"})
+    names = code_names(src.get("code_labels"), {"res_company": "company_id"})
     df = lookup_join(df, src.get("res_users"), "batch_create_uid", {"partner_id": "creator_partner_id"},
                      types={"partner_id": "bigint"})
     df = lookup_join(df, src.get("res_partner"), "creator_partner_id", {"name": "created_by_name"})
@@ -288,7 +290,9 @@ def driver_batch_payout_details(src: Sources, since: Bound = DEFAULT_START, unti
                                        "worked_hours", "total_distance")
     df = join_aggregate(df, sums, [("b_id", "s_batch"), ("driver_uid", "s_uid")],
                         [F.sum("worked_hours").alias("total_worked_hours"),
-                         F.sum("total_distance").alias("sum_distance")])
+                         F.sum("total_distance").alias("sum_distance")],
+                        needed=header.select(F.col("b_id").alias("s_batch")))
+    df = df.withColumn("company_name", names["res_company"])
     renames = {"no_of_orders": "order_qty", "driver_id_erp": "driver_uid", "created_by_uid": "create_uid",
                "rider_id": "driver_uid", "total_distance": "sum_distance"}
     return df.select([F.col(renames.get(c, c)).alias(c) for c in PAYOUT_DETAIL_COLUMNS])

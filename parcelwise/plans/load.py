@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, LOOKBACK_DAYS, Bound, as_timestamp
@@ -32,20 +32,32 @@ def high_water_mark(target: DataFrame, col: str, default: Bound = DEFAULT_START)
         raise ValueError("a tracking column is required")
     value = target.agg(truncate_to_second(F.max(F.col(col).cast("timestamp_ntz"))).alias("m")).first()["m"]
     if value is None:
-        return None if default is None else _as_dt(default)
+        return as_timestamp(default)
     return value
 
 
-def _as_dt(value: Bound) -> dt.datetime:
-    return as_timestamp(value)
+def stored_mark(wh: Warehouse, table: str, col: str, default: Bound = DEFAULT_START) -> dt.datetime | None:
+    """The high-water mark of a stored table, from the latest value recorded with each of its folders.
 
+    Only folders without a record are read. An absent table counts as empty.
+    """
+    folders = wh.folders(table)
+    marks = [recorded_latest(stats) for _, stats in folders if "latest" in stats]
+    unrecorded = [folder for folder, stats in folders if "latest" not in stats]
+    if unrecorded:
+        marks.append(high_water_mark(wh.read_folders(table, unrecorded), col, default=None))
+    latest = max((mark for mark in marks if mark is not None), default=None)
+    return as_timestamp(default) if latest is None else latest.replace(microsecond=0)
+
+
+def record_latest(staged: Staged) -> None:
+    """Keep the ``latest`` metric of a write with its folder; None stands for no value at all."""
+    latest = staged.metrics["latest"]
+    staged.stats = {"latest": None if latest is None else latest.isoformat(sep=" ")}
 
-def high_water_mark_frame(target: DataFrame, col: str, default: Bound = DEFAULT_START) -> DataFrame:
-    """The mark as a one-row DataFrame (column ``mark``), computed on the executors."""
-    m = truncate_to_second(F.max(F.col(col).cast("timestamp_ntz")))
-    if default is not None:
-        m = F.coalesce(m, F.lit(_as_dt(default)).cast("timestamp_ntz"))
-    return target.agg(m.alias("mark"))
+
+def recorded_latest(stats: dict) -> dt.datetime | None:
+    return None if stats["latest"] is None else dt.datetime.fromisoformat(stats["latest"])
 
 
 @dataclass(frozen=True)
@@ -83,32 +95,26 @@ class LoadResult:
 
 
 def prepare_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTIL,
-                 since: Bound | None = None) -> tuple[DataFrame, dt.datetime | None, DataFrame, Observation]:
-    """Build the rows a load would append, without writing: ``(new_rows, since, batch, observation)``."""
-    probe = step.extract(src) if step.tracking is None else step.extract(src, DEFAULT_START, *(
-        [until] if step.bounded else []))
-    target = wh.read(step.target, probe.schema)
+                 since: Bound | None = None) -> tuple[DataFrame, dt.datetime | None]:
+    """The cleaned batch of a load, with a flag ``__new`` for the rows to append, and its mark."""
     if step.tracking is None:
-        mark = None
-        batch = step.extract(src)
+        mark, batch = None, step.extract(src)
     else:
-        mark = since if since is not None else high_water_mark(target, step.tracking)
+        mark = since if since is not None else stored_mark(wh, step.target, step.tracking)
         batch = step.extract(src, mark, until) if step.bounded else step.extract(src, mark)
     batch = clean_batch(batch)
-    obs = Observation(f"extract_{step.target}")
-    observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if step.key is None:
-        return observed, mark, batch, obs
-    probe = target
+    if step.key is None or not wh.has(step.target):
+        return batch.withColumn("__new", F.lit(True)), mark
+    stored = wh.read(step.target)
     if step.key_fixes_tracking and step.tracking is not None:
         # no extract reaches further back than this, and appends arrive in tracking order,
         # so file statistics skip everything older
         reach = dt.datetime.combine(as_timestamp(mark).date() - dt.timedelta(days=LOOKBACK_DAYS), dt.time())
-        probe = target.where(F.col(step.tracking) >= F.lit(reach).cast("timestamp_ntz"))
-    known = existing_keys(probe, batch, step.key, step.key_as_text).withColumnRenamed(step.key, "__known")
+        stored = stored.where(F.col(step.tracking) >= F.lit(reach).cast("timestamp_ntz"))
+    known = existing_keys(stored, batch, step.key, step.key_as_text).withColumnRenamed(step.key, "__known")
     probe_key = F.col(step.key).cast("string") if step.key_as_text else F.col(step.key)
-    new = observed.join(known, probe_key == F.col("__known"), "left_anti")
-    return new, mark, batch, obs
+    return batch.join(known, probe_key == F.col("__known"), "left") \
+        .withColumn("__new", F.col("__known").isNull()).drop("__known"), mark
 
 
 def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTIL,
@@ -117,26 +123,23 @@ def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_
 
     The append and ``meta`` (a warehouse run's progress note) are published in one
     commit. With ``commit=False`` the rows are only staged and the caller publishes
-    them. An empty batch writes nothing, except that a table not yet stored is created.
+    them. The extract runs once: its rows are counted while the new ones are written. A load
+    without new rows publishes no folder, except that a table not yet stored is created.
     """
-    new, mark, batch, obs = prepare_load(wh, step, src, until, since)
-    if batch.isEmpty():
-        staged = None if wh.has(step.target) else wh.stage(step.target, batch.limit(0), "append")
-        if commit and (staged or meta):
-            wh.commit([staged] if staged else [], meta)
-        return LoadResult(step.target, mark, staged, 0, 0)
-    observe = {"rows": F.count(F.lit(1))}
+    batch, mark = prepare_load(wh, step, src, until, since)
+    new = F.col("__new")
+    observe = {"extracted": F.count(F.lit(1)), "rows": F.count_if(new)}
     if step.tracking:
-        observe["latest"] = F.max(F.col(step.tracking).cast("timestamp_ntz"))
-    staged = wh.stage(step.target, new, "append", observe=observe,
+        observe["latest"] = F.max(F.when(new, F.col(step.tracking).cast("timestamp_ntz")))
+    staged = wh.stage(step.target, batch, "append", observe=observe, keep=new, drop=["__new"],
                       sort_within=[step.tracking] if step.tracking else None)
-    extracted = int(obs.get["rows"])
-    inserted = int(staged.metrics["rows"])
-    if staged.metrics.get("latest") is not None:
-        # the folder's latest tracking value, so later jobs can tell which folders a change can touch
-        staged.stats = {"latest": staged.metrics["latest"].isoformat(sep=" ")}
-    if commit:
-        wh.commit([staged], meta)
+    extracted, inserted = int(staged.metrics["extracted"]), int(staged.metrics["rows"])
+    if step.tracking:
+        record_latest(staged)
+    if not inserted and wh.has(step.target):
+        staged = None
+    if commit and (staged or meta):
+        wh.commit([staged] if staged else [], meta)
     return LoadResult(step.target, mark, staged, extracted, inserted)
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound, as_timestamp
 from parcelwise.plans import costs
-from parcelwise.plans.load import LOAD_STEPS, LoadResult, LoadStep, high_water_mark, incremental_load
+from parcelwise.plans.load import (LOAD_STEPS, LoadResult, LoadStep, incremental_load, record_latest, recorded_latest,
+                                   stored_mark)
 from parcelwise.sources.store import Warehouse
 
 RUN_KEY = "run"
@@ -39,9 +40,7 @@ def _parse(value: str | None) -> dt.datetime | None:
 
 def preload_mark(wh: Warehouse) -> dt.datetime | None:
     """Latest ``create_date`` of the loaded sale orders, cut to seconds; None when empty."""
-    if not wh.has("sale_orders"):
-        return None
-    return high_water_mark(wh.read("sale_orders"), "create_date", default=None)
+    return stored_mark(wh, "sale_orders", "create_date", default=None)
 
 
 @dataclass
@@ -64,7 +63,7 @@ def refresh_costs(wh: Warehouse, since: Bound = None, start: Bound = DEFAULT_STA
     sale_orders = wh.read("sale_orders")
     details = wh.read("driver_batch_payout_details")
     riders = wh.read("rider_registration")
-    post_mark = high_water_mark(sale_orders, "create_date", default=None)
+    post_mark = preload_mark(wh)
     order_costs = costs.rider_order_costs(sale_orders, details, start, post_mark, whole_day=whole_day)
     staged_costs = wh.stage(ORDER_COSTS, order_costs, "replace", observe={"rows": F.count(F.lit(1))})
     # the write-back reads the staged rows instead of recomputing the range join
@@ -75,7 +74,8 @@ def refresh_costs(wh: Warehouse, since: Bound = None, start: Bound = DEFAULT_STA
     rated = wh.spark.read.parquet(f"{wh.root}/{staged_rates.folder}")
     new_riders = costs.apply_rider_costs(riders, rated, flag="__updated")
     staged_riders = wh.stage("rider_registration", new_riders, "replace", drop=["__updated"],
-                             observe={"rows": F.count(F.lit(1)), "updated": F.count_if(F.col("__updated"))})
+                             observe={"updated": F.count_if(F.col("__updated")), "latest": F.max("created_on")})
+    record_latest(staged_riders)
     affected = {
         ORDER_COSTS: int(staged_costs.metrics["rows"]),
         "sale_orders": int(staged_orders[-1].metrics["updated"]),
@@ -102,19 +102,19 @@ def _write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound) -> list:
     if since_ts is None:
         updated = costs.apply_order_costs(wh.read("sale_orders"), costed, None, flag="__updated")
         staged = wh.stage("sale_orders", updated, "replace", drop=["__updated"], observe=observe)
-        _record_latest(staged)
+        record_latest(staged)
         return [staged]
     changed = [f for f, st in wh.folders("sale_orders")
-               if "latest" not in st or dt.datetime.fromisoformat(st["latest"]) > since_ts]
+               if "latest" not in st or (recorded_latest(st) or since_ts) > since_ts]
     part = wh.read_folders("sale_orders", changed)
     newer_cond = F.col("create_date") > F.lit(since_ts).cast("timestamp_ntz")
     older = wh.stage("sale_orders", part.where(~newer_cond | F.col("create_date").isNull()), "swap",
                      observe={"latest": F.max("create_date")})
     older.replaces = changed
-    _record_latest(older)
+    record_latest(older)
     updated = costs.apply_order_costs(part.where(newer_cond), costed, since_ts, flag="__updated")
     newer = wh.stage("sale_orders", updated, "append", drop=["__updated"], observe=observe)
-    _record_latest(newer)
+    record_latest(newer)
     return [older, newer]
 
 
@@ -130,7 +130,7 @@ def restate_order_costs(wh: Warehouse) -> DataFrame:
     restated = costs.apply_order_costs(before, wh.read(ORDER_COSTS), None)
     staged = wh.stage("sale_orders", restated, "replace", drop=["old_actual", "old_estimate"],
                       observe={"latest": F.max("create_date")})
-    _record_latest(staged)
+    record_latest(staged)
     wh.commit([staged])
     changed = ~(F.col("old_actual").eqNullSafe(F.col("new_actual"))
                 & F.col("old_estimate").eqNullSafe(F.col("new_estimate")))
@@ -139,11 +139,6 @@ def restate_order_costs(wh: Warehouse) -> DataFrame:
         F.col("estimated_order_cost").alias("new_estimate")).dropDuplicates(["id"]).withColumn("changed", changed)
 
 
-def _record_latest(staged) -> None:
-    if staged.metrics.get("latest") is not None:
-        staged.stats = {"latest": staged.metrics["latest"].isoformat(sep=" ")}
-
-
 @dataclass
 class RunReport:
     """What one warehouse run did."""

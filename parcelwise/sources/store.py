@@ -21,7 +21,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,12 +119,13 @@ class Warehouse:
 
     # ---- writes -----------------------------------------------------------------------
     def stage(self, table: str, df: DataFrame, mode: str = "append", observe: dict | None = None,
-              sort_within: list[str] | None = None, drop: list[str] | None = None) -> Staged:
+              sort_within: list[str] | None = None, drop: list[str] | None = None,
+              keep: Column | None = None) -> Staged:
         """Write ``df`` to a fresh folder of ``table`` without publishing it.
 
         ``observe`` maps metric names to aggregate columns computed during the same
-        write (no second pass); the values land in ``Staged.metrics``. Columns in
-        ``drop`` can feed the metrics but are not stored.
+        write (no second pass); the values land in ``Staged.metrics``. Rows that ``keep``
+        rejects and columns in ``drop`` can feed the metrics but are not stored.
         """
         if mode not in ("append", "replace", "swap"):
             raise ValueError(mode)
@@ -133,6 +134,8 @@ class Warehouse:
         if observe:
             obs = Observation(f"{table}_{uuid.uuid4().hex[:8]}")
             df = df.observe(obs, *[c.alias(n) for n, c in observe.items()])
+        if keep is not None:
+            df = df.where(keep)
         if drop:
             df = df.drop(*drop)
         if sort_within:
