@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelwise.functions.cleaning import SENTINELS
+
 # Delivery order status codes of the DMS and their report labels; other codes have no label.
 ORDER_STATUS_LABELS = {
     1: "New",
@@ -141,6 +143,23 @@ def localized_text(json_text: Column | str, locale: str = "en_US") -> Column:
     return F.get_json_object(json_text, f"$.{locale}")
 
 
+def localized_name(json_text: Column | str, locale: str = "en_US") -> Column:
+    """The ``locale`` entry of a language-to-name JSON object, or else that of the first language that has a name.
+
+    Languages are taken in code-point order. Entries that are not text, and the sentinels, are
+    no names. Text that is not one valid JSON object gives NULL.
+    """
+    json_text = F.col(json_text) if isinstance(json_text, str) else json_text
+    # the parser ignores what follows a value, but not inside a list
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]"))), "$", "array<variant>")
+    languages = F.try_variant_get(F.when(F.size(parsed) == 1, F.get(parsed, 0)), "$", "map<string,variant>")
+    names = F.transform_values(languages, lambda _, name: F.when(
+        F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")))
+    names = F.map_filter(names, lambda _, name: name.isNotNull() & ~name.isin(list(SENTINELS)))
+    first = F.array_min(F.map_keys(names))
+    return F.coalesce(F.try_element_at(names, F.lit(locale)), F.try_element_at(names, first))
+
+
 def truncate_to_second(ts: Column | str) -> Column:
     """Cut a timestamp to whole seconds."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -279,3 +279,15 @@ def rider_payout_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def missed_daily_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily payouts created after the nightly load's mark had passed their date."""
     return reports.missed_daily_payouts(_t(spark, source_dir, "driver_payout"))
+
+
+def industry_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders and revenue per customer industry."""
+    industries = code_table(_t(spark, source_dir, "code_labels"), "res_partner_industry")
+    return reports.industry_monthly_sales(_t(spark, source_dir, "sale_order"), industries)
+
+
+def allocate_payout_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each order cost, so that the costs of a pay period add up to what was paid for it."""
+    return reports.allocated_payouts(*[_t(spark, source_dir, table) for table in (
+        "sale_order", "driver_batch_payout", "driver_batch_payout_lines")])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound, as_date
 from parcelwise.functions.cleaning import clean_batch
 from parcelwise.operators import joins
+from parcelwise.operators.ordering import number_rows
 from parcelwise.plans import costs, extracts, reports
 from parcelwise.plans import warehouse as runs
 from parcelwise.plans.load import STEPS_BY_TARGET, LoadResult, incremental_load, stored_mark
@@ -102,6 +103,15 @@ def load_driver_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_job(spark, source_dir, "driver_attendance", ATTENDANCE_VIEW)
 
 
+def attendance_in_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded attendance as one numbered list by date, region and id, in files that follow its order."""
+    wh = new_warehouse(spark, "attendance")
+    load_into(wh, landed_sources(spark, source_dir), ["driver_attendance"])
+    wh.replace("attendance_in_order", number_rows(wh.read("driver_attendance"), ["date", "region_id", "id"]))
+    return wh.read("attendance_in_order").select(
+        "position", "id", "date", "region_id", "employee_id", "no_of_orders", "order_status")
+
+
 def load_daily_driver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load daily rider payouts into an empty reporting table; returns the table."""
     return _load_job(spark, source_dir, "daily_driver_transactions", DAILY_TRANSACTION_VIEW)
@@ -225,7 +235,8 @@ def high_water_mark_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-water mark of every loaded table after a run up to the end of April, plus an empty table."""
     wh = new_warehouse(spark)
     runs.refresh_warehouse(wh, landed_sources(spark, source_dir), PARTIAL_UNTIL)
-    marks = [(target, stored_mark(wh, target, col)) for target, col in [*MARKED_TARGETS, ("empty_target", "created_on")]]
+    targets = [*MARKED_TARGETS, ("empty_target", "created_on")]
+    marks = [(target, stored_mark(wh, target, col)) for target, col in targets]
     return spark.createDataFrame(marks, "target string, mark timestamp_ntz")
 
 

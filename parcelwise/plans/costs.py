@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.bounds import DEFAULT_START, Bound, as_timestamp
 from parcelwise.functions.scalar import decimal_ratio, round_money
 from parcelwise.operators.joins import update_from
+from parcelwise.operators.ordering import number_rows
 from parcelwise.operators.periods import join_moments, period_blocks
 
 ORDER_COST_COLUMNS = [
@@ -141,3 +142,32 @@ def apply_rider_costs(riders: DataFrame, rates: DataFrame, flag: str | None = No
         on=[("rider_id", "rider_id")],
         assignments={"avg_cost_per_distance": "avg_cost_per_distance", "avg_cost_per_hr": "avg_cost_per_hr"},
         flag=flag)
+
+
+def allocate_payouts(periods: DataFrame, orders: DataFrame) -> DataFrame:
+    """Spread each rider's payout for a period evenly over the orders of the period, to the last 0.0001.
+
+    ``periods`` has unique ``driver_uid, from_date, to_date`` with a ``payout``; ``orders`` has unique ``id``
+    with ``driver_uid`` and ``day``. What an even share leaves over goes to the smallest ids, 0.0001
+    each, so the costs add up to the payout. A period without orders gives one row with no
+    order. The place of an order in its period comes from a sort of all of them by range, so a
+    vendor with a third of all orders is no burden to one task.
+    """
+    period = ["driver_uid", "from_date", "to_date"]
+    blocks = periods.select(*period, F.inline(period_blocks(F.unix_date("from_date"), F.unix_date("to_date"))))
+    days = orders.select("driver_uid", F.unix_date("day").alias("day"), F.col("id").alias("order_id"))
+    paid = number_rows(join_moments(days, blocks, "driver_uid", "day"), [*period, "order_id"])
+    shares = paid.groupBy(*period).agg(F.min("position").alias("first"), F.count("*").alias("orders"))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"s.{c}")) for c in period]
+    units = F.abs(F.col("payout") * 10_000).cast("bigint")
+    shares = periods.alias("p").join(shares.alias("s"), same, "left").select(
+        *[F.col(f"p.{c}") for c in period], "payout", "first", "orders", units.alias("units"))
+    spread = paid.join(shares, period).withColumn("whole", F.expr("units div orders")).select(
+        *period, "order_id",
+        (F.signum("payout").cast("int") * (F.col("whole") + F.when(
+            F.col("position") - F.col("first") < F.col("units") % F.col("orders"), 1).otherwise(0)))
+        .cast("decimal(24,0)").alias("units"))
+    left_over = shares.where("orders is null").select(
+        *period, F.lit(None).cast("bigint").alias("order_id"), F.col("payout").cast("decimal(28,4)").alias("cost"))
+    return spread.select(*period, "order_id", (F.col("units") / 10_000).cast("decimal(28,4)").alias("cost")) \
+        .unionByName(left_over)

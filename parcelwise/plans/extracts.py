@@ -135,7 +135,8 @@ def regions(src: Sources) -> DataFrame:
     """DMS regions with their feature flags; the only extract without a time filter."""
     names = code_names(src.get("code_labels"), {"orders_states": "state_id"})
     return src["orders_regions"].select(
-        "id", "region_name", "active_status", "state_id", names["orders_states"].alias("state_name"), "gst_number", "region_code",
+        "id", "region_name", "active_status", "state_id", names["orders_states"].alias("state_name"), "gst_number",
+        "region_code",
         F.col("store_enabled").alias("shop_enabled"), "is_merchant_ondc_orders_accepted",
         "is_ondc_collection_amount_accepted", "is_ondc_enabled", "ondc_collection_amount_limit",
         "is_pincode_config_enabled")

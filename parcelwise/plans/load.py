@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, LOOKBACK_DAYS, Bound, as_timestamp
-from parcelwise.functions.cleaning import clean_batch
+from parcelwise.functions.cleaning import clean_batch, narrow_integral_floats
 from parcelwise.functions.scalar import truncate_to_second
 from parcelwise.operators.joins import existing_keys
 from parcelwise.plans import extracts as ex
@@ -102,9 +102,12 @@ def prepare_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTI
     else:
         mark = since if since is not None else stored_mark(wh, step.target, step.tracking)
         batch = step.extract(src, mark, until) if step.bounded else step.extract(src, mark)
-    batch = clean_batch(batch)
+    return _flag_new(wh, step, clean_batch(batch), mark), mark
+
+
+def _flag_new(wh: Warehouse, step: LoadStep, batch: DataFrame, mark: dt.datetime | None) -> DataFrame:
     if step.key is None or not wh.has(step.target):
-        return batch.withColumn("__new", F.lit(True)), mark
+        return batch.withColumn("__new", F.lit(True))
     stored = wh.read(step.target)
     if step.key_fixes_tracking and step.tracking is not None:
         # no extract reaches further back than this, and appends arrive in tracking order,
@@ -114,7 +117,7 @@ def prepare_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTI
     known = existing_keys(stored, batch, step.key, step.key_as_text).withColumnRenamed(step.key, "__known")
     probe_key = F.col(step.key).cast("string") if step.key_as_text else F.col(step.key)
     return batch.join(known, probe_key == F.col("__known"), "left") \
-        .withColumn("__new", F.col("__known").isNull()).drop("__known"), mark
+        .withColumn("__new", F.col("__known").isNull()).drop("__known")
 
 
 def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTIL,
@@ -143,6 +146,21 @@ def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_
     return LoadResult(step.target, mark, staged, extracted, inserted)
 
 
+def load_batch(wh: Warehouse, target: str, batch: DataFrame, key: str) -> int:
+    """Append the rows of a batch whose keys are new, whatever columns and types it came with; returns their number.
+
+    Types follow the batch: a float column without fractions is stored as whole numbers. The
+    table has the columns of all batches, each in a type that holds the values of all of them.
+    """
+    batch = narrow_integral_floats(clean_batch(batch))
+    step = LoadStep(target, lambda: batch, key, None)
+    staged = wh.stage(target, _flag_new(wh, step, batch, None), "evolve", observe={"rows": F.count_if("__new")},
+                      keep=F.col("__new"), drop=["__new"])
+    if staged.metrics["rows"] or not wh.has(target):
+        wh.commit([staged])
+    return int(staged.metrics["rows"])
+
+
 # The reporting tables a warehouse run loads, in order, with their dedup keys and
 # tracking columns. Delivery orders are deduplicated on their order key as text.
 LOAD_STEPS = [

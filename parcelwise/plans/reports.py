@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, Bound, as_date, exclude_values
-from parcelwise.functions.scalar import month_start, order_status_label, payment_mode_label, round_money, week_start
+from parcelwise.functions.scalar import (localized_name, month_start, order_status_label, payment_mode_label, round_money,
+                                         week_start)
 from parcelwise.operators.joins import latest_version, lookup_join
+from parcelwise.plans.costs import allocate_payouts
 from parcelwise.plans.extracts import DEMO_REGIONS, TEST_REGIONS
 
 DELIVERED = 4
@@ -362,3 +364,28 @@ def customer_monthly_margin(sale_orders: DataFrame) -> DataFrame:
         total("actual_order_cost", "decimal(28,2)").alias("actual_cost"),
         total("estimated_order_cost", "decimal(28,2)").alias("estimated_cost"))
     return sums.withColumn("margin", (F.col("revenue") - F.col("estimated_cost")).cast("decimal(30,4)"))
+
+
+def counted_orders(sale_order: DataFrame, excluded_regions=DEMO_REGIONS) -> DataFrame:
+    """Each sale order once, without demo regions and orders of no region."""
+    return exclude_values(sale_order, "region_id", excluded_regions).dropDuplicates(["id"])
+
+
+def industry_monthly_sales(sale_order: DataFrame, industries: DataFrame) -> DataFrame:
+    """Orders and revenue per customer industry and month, with the industry's name in English or another language."""
+    sums = counted_orders(sale_order).groupBy("industry_id", month_start("create_date").alias("month")).agg(
+        F.count("*").alias("orders"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,4)").alias("revenue"))
+    names = industries.dropDuplicates(["id"]).select("id", localized_name("name").alias("industry"))
+    return lookup_join(sums, names, "industry_id", {"industry": "industry"}, small=True).select(
+        "industry_id", "month", "industry", "orders", "revenue")
+
+
+def allocated_payouts(sale_order: DataFrame, batches: DataFrame, lines: DataFrame) -> DataFrame:
+    """The payouts of every rider and pay period, spread over the orders of the period.
+
+    Each payout line counts in its latest version, if its batch exists and it has an amount.
+    """
+    periods = current_lines_with_batch(lines, batches, ["from_date", "to_date"]).where("total_payout is not null") \
+        .groupBy("driver_uid", "from_date", "to_date").agg(F.sum("total_payout").alias("payout"))
+    return allocate_payouts(periods, counted_orders(sale_order).withColumn("day", F.to_date("create_date")))

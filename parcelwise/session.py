@@ -7,16 +7,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session settings every job assumes: zoneless timestamps are read as UTC wall-clock
-# values, ANSI arithmetic, and adaptive execution so shuffles are sized and skewed
-# partitions split at run time.
-DEFAULT_CONF = {
+# Settings that results depend on: zoneless timestamps are read as UTC wall-clock values,
+# arithmetic is ANSI, and of a repeated key in JSON text the last value counts.
+RESULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+# Adaptive execution sizes shuffles and splits skewed partitions at run time.
+DEFAULT_CONF = RESULT_CONF | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -33,10 +36,9 @@ def build_session(master: str | None = None, app_name: str = "parcelwise",
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on, on an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
+    """Set what the jobs' results depend on, on an existing session."""
+    for key, value in RESULT_CONF.items():
+        spark.conf.set(key, value)
 
 
 def shared_root(spark: SparkSession) -> str:

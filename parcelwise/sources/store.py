@@ -35,7 +35,7 @@ class Staged:
     table: str
     folder: str
     schema_json: str
-    mode: str  # "append", "replace", or "swap" (replace only the folders in ``replaces``)
+    mode: str  # "append", "evolve", "replace", or "swap" (replace only the folders in ``replaces``)
     metrics: dict = field(default_factory=dict)
     replaces: list[str] = field(default_factory=list)
     stats: dict = field(default_factory=dict)
@@ -111,11 +111,7 @@ class Warehouse:
             if isinstance(schema, str):
                 schema = T.StructType.fromDDL(schema)
             return self.spark.createDataFrame([], schema)
-        stored = T.StructType.fromJson(json.loads(entry["schema"]))
-        folders = [f"{self.root}/{f}" for f in entry["folders"]]
-        if not folders:
-            return self.spark.createDataFrame([], stored)
-        return self.spark.read.schema(stored).parquet(*folders)
+        return self.read_folders(table, entry["folders"])
 
     # ---- writes -----------------------------------------------------------------------
     def stage(self, table: str, df: DataFrame, mode: str = "append", observe: dict | None = None,
@@ -124,10 +120,12 @@ class Warehouse:
         """Write ``df`` to a fresh folder of ``table`` without publishing it.
 
         ``observe`` maps metric names to aggregate columns computed during the same
-        write (no second pass); the values land in ``Staged.metrics``. Rows that ``keep``
+        write (no second pass); the values land in ``Staged.metrics``. "evolve" appends rows
+        whose columns or types may differ: the table gets all columns, in types wide enough for
+        both, and stored files stay as they are. Rows that ``keep``
         rejects and columns in ``drop`` can feed the metrics but are not stored.
         """
-        if mode not in ("append", "replace", "swap"):
+        if mode not in ("append", "evolve", "replace", "swap"):
             raise ValueError(mode)
         rel = f"{table}/{uuid.uuid4().hex}"
         obs = None
@@ -152,14 +150,20 @@ class Warehouse:
             prior = tables.get(s.table)
             if prior is not None and s.mode == "append" and _columns(prior["schema"]) != _columns(s.schema_json):
                 raise ValueError(f"rows appended to {s.table} must have its columns and types")
+            schema, schemas = s.schema_json, dict((prior or {}).get("schemas", {}))
             if prior is None or s.mode == "replace":
                 folders, stats = [], {}
             else:
-                folders = [f for f in prior["folders"] if s.mode == "append" or f not in s.replaces]
+                if s.mode == "evolve" and _columns(prior["schema"]) != _columns(s.schema_json):
+                    schema = self._common_schema(prior["schema"], s.schema_json)
+                    schemas = {f: prior["schema"] for f in prior["folders"]} | schemas | {s.folder: s.schema_json}
+                folders = [f for f in prior["folders"] if f not in s.replaces]
                 stats = {f: v for f, v in prior.get("stats", {}).items() if f in folders}
             if s.stats:
                 stats[s.folder] = s.stats
-            tables[s.table] = {"schema": s.schema_json, "folders": folders + [s.folder], "stats": stats}
+            folders.append(s.folder)
+            tables[s.table] = {"schema": schema, "folders": folders, "stats": stats,
+                               "schemas": {f: schemas[f] for f in folders if f in schemas}}
         new_meta = dict(state["meta"])
         if meta:
             new_meta.update(meta)
@@ -176,12 +180,29 @@ class Warehouse:
         return [(f, stats.get(f, {})) for f in entry["folders"]]
 
     def read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        """Only the given committed folders of ``table``."""
+        """Only the given committed folders of ``table``, with the table's columns and types."""
         entry = self.state()["tables"][table]
-        stored = T.StructType.fromJson(json.loads(entry["schema"]))
-        if not folders:
-            return self.spark.createDataFrame([], stored)
-        return self.spark.read.schema(stored).parquet(*[f"{self.root}/{f}" for f in folders])
+        stored, by_schema = _struct(entry["schema"]), {}
+        for folder in folders:
+            by_schema.setdefault(entry.get("schemas", {}).get(folder, entry["schema"]), []).append(folder)
+        rows = None
+        for schema, alike in by_schema.items():
+            part = self.spark.read.schema(_struct(schema)).parquet(*[f"{self.root}/{f}" for f in alike])
+            if schema != entry["schema"]:
+                part = part.select([(F.col(f.name) if f.name in part.columns else F.lit(None)).cast(f.dataType)
+                                    .alias(f.name) for f in stored])
+            rows = part if rows is None else rows.unionByName(part)
+        return self.spark.createDataFrame([], stored) if rows is None else rows
+
+    def _common_schema(self, first: str, second: str) -> str:
+        """All columns of two schemas, each with a type that holds the values of both; text holds anything."""
+        fields = [{f.name: f for f in _struct(schema)} for schema in (first, second)]
+        empty = []
+        for own, other in (fields, fields[::-1]):
+            text = [n for n in own if n in other and isinstance(other[n].dataType, T.StringType)]
+            df = self.spark.createDataFrame([], T.StructType(list(own.values())))
+            empty.append(df.withColumns({name: F.col(name).cast("string") for name in text}))
+        return empty[0].unionByName(empty[1], allowMissingColumns=True).schema.json()
 
     def append(self, table: str, df: DataFrame, observe: dict | None = None) -> Staged:
         s = self.stage(table, df, "append", observe)
@@ -200,6 +221,10 @@ class Warehouse:
         return self.commit([], values)
 
 
+def _struct(schema_json: str) -> T.StructType:
+    return T.StructType.fromJson(json.loads(schema_json))
+
+
 def _columns(schema_json: str) -> dict[str, str]:
     """Column types by name; order and nullability do not matter to readers."""
-    return {f.name: f.dataType.simpleString() for f in T.StructType.fromJson(json.loads(schema_json))}
+    return {f.name: f.dataType.simpleString() for f in _struct(schema_json)}

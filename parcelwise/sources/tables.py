@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.schemas import SOURCE_SCHEMAS
+from parcelwise.session import apply_defaults
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one landed source table ``<source_dir>/<table>.parquet`` with its declared schema."""
+    """Read one landed source table ``<source_dir>/<table>.parquet`` with its declared schema.
+
+    Every job starts here, so the session gets the settings that results depend on.
+    """
+    apply_defaults(spark)
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
@@ -26,6 +31,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder another name on the same file system, whose parent folders are made as needed."""
+    folder, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, to))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(folder, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
 def code_table(labels: DataFrame, name: str) -> DataFrame:
     """One code table (``id, name``) out of the landed ``code_labels``."""
     return labels.where(F.col("code_table") == name).select("id", "name")

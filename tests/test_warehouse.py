@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.bounds import DEFAULT_UNTIL
 from parcelwise.plans import merges
 from parcelwise.plans import warehouse as runs
-from parcelwise.plans.load import LOAD_STEPS, STEPS_BY_TARGET, incremental_load
+from parcelwise.plans.load import LOAD_STEPS, STEPS_BY_TARGET, incremental_load, load_batch
 from parcelwise.sources.snapshot import export_snapshot, read_snapshots
 from parcelwise.sources.store import Warehouse
 from parcelwise.sources.tables import landed_sources
@@ -207,3 +207,31 @@ def test_snapshot_rerun_replaces_only_its_date(spark):
     export_snapshot(spark.createDataFrame([], schema), root, "t", dt.date(2025, 6, 1))
     rows = read_snapshots(spark, root, "t", spark.createDataFrame([], schema).schema).collect()
     assert [(r["id"], r["dt"]) for r in rows] == [(3, dt.date(2025, 6, 2))]
+
+
+def test_failed_snapshot_leaves_the_old_day(spark):
+    root, day = tempfile.mkdtemp(prefix="snap-"), dt.date(2025, 6, 1)
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    export_snapshot(good, root, "t", day)
+    broken = good.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("stopped half-way"))).otherwise("x"))
+    with pytest.raises(Exception, match="half-way"):
+        export_snapshot(broken, root, "t", day)
+    assert sorted(map(tuple, read_snapshots(spark, root, "t", good.schema).collect())) == [(1, "a", day), (2, "b", day)]
+
+
+def test_batches_with_other_columns_share_a_table_in_any_order(spark):
+    whole = spark.createDataFrame([(1, 2.0, "a"), (2, float("nan"), "b"), (1, 2.0, "a")], "id long, km double, note string")
+    part = spark.createDataFrame([(3, 2.5, 7), (4, None, None)], "id long, km double, stops int")
+    text = spark.createDataFrame([(5, "far"), (1, "known")], "id long, km string")
+    tables = []
+    for batches in ((whole, part), (part, whole)):
+        wh = fresh(spark)
+        assert [load_batch(wh, "t", batch, "id") for batch in batches * 2] == [batches[0].count(), batches[1].count(), 0, 0]
+        tables.append(wh.read("t").select("id", "km", "note", "stops"))
+        assert load_batch(wh, "t", text, "id") == 1
+        assert ("km", "string") in wh.read("t").dtypes
+        assert {r.id: r.km for r in wh.read("t").collect()} == {1: "2", 2: None, 3: "2.5", 4: None, 5: "far"}
+    assert tables[0].dtypes == tables[1].dtypes == [("id", "bigint"), ("km", "double"), ("note", "string"), ("stops", "int")]
+    rows = [sorted(map(tuple, table.collect()), key=str) for table in tables]
+    assert rows[0] == rows[1] == [(1, 2.0, "a", None), (1, 2.0, "a", None), (2, None, "b", None), (3, 2.5, None, 7),
+                                  (4, None, None, None)]
