@@ -291,3 +291,15 @@ def allocate_payout_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each order cost, so that the costs of a pay period add up to what was paid for it."""
     return reports.allocated_payouts(*[_t(spark, source_dir, table) for table in (
         "sale_order", "driver_batch_payout", "driver_batch_payout_lines")])
+
+
+def rider_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance, deliveries and pay of every rider and month side by side."""
+    return reports.rider_monthly_scorecard(*[_t(spark, source_dir, table) for table in (
+        "hr_attendance", "driver_payout", "orders_order", "rider_riderregistration")])
+
+
+def region_demand_forecast(spark: SparkSession, source_dir: str, start: dt.date = dt.date(2025, 6, 16)) -> DataFrame:
+    """Each region's expected sale orders a day for two weeks from ``start``."""
+    orders = reports.counted_orders(_t(spark, source_dir, "sale_order")).withColumn("day", F.to_date("create_date"))
+    return analytics.region_demand_forecast(orders, start)

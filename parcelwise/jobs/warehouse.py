@@ -8,6 +8,7 @@ from storage with the columns reporting users see.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ from parcelwise.functions.bounds import DEFAULT_START, DEFAULT_UNTIL, Bound, as_
 from parcelwise.functions.cleaning import clean_batch
 from parcelwise.operators import joins
 from parcelwise.operators.ordering import number_rows
-from parcelwise.plans import costs, extracts, reports
+from parcelwise.plans import costs, extracts, reports, sharing
 from parcelwise.plans import warehouse as runs
 from parcelwise.plans.load import STEPS_BY_TARGET, LoadResult, incremental_load, stored_mark
 from parcelwise.session import fresh_folder
 from parcelwise.sources.snapshot import export_snapshot, read_snapshots
 from parcelwise.sources.store import Warehouse
-from parcelwise.sources.tables import landed_sources
+from parcelwise.sources.tables import landed_sources, read_table
 
 # A shorter run used to show marks and key probes part-way through the window.
 PARTIAL_UNTIL = dt.datetime(2025, 4, 30, 23, 59, 59)
@@ -284,3 +285,19 @@ def export_sale_order_snapshot(spark: SparkSession, source_dir: str, run_date: B
     batch = clean_batch(extracts.sale_orders(src, since, until))
     export_snapshot(batch, root, "sale_orders", run_date)
     return read_snapshots(spark, root, "sale_orders", batch.schema).select(SNAPSHOT_VIEW)
+
+
+def share_without_personal_data(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Write orders, customers and riders without personal data; returns each id's phone token.
+
+    The same secret gives the same tokens in every run. Without one, a new secret is drawn and
+    forgotten, so the tokens link the rows of this run only.
+    """
+    secret = secret or secrets.token_hex()[:sharing.HASH_BLOCK]
+    wh, tokens = new_warehouse(spark, "shared"), None
+    for name, phones in sharing.PHONES.items():
+        wh.replace(name, sharing.without_personal_data(read_table(spark, source_dir, name), name, secret))
+        token = F.col(f"{phones[0]}_token").alias("phone_token")
+        ids = wh.read(name).select(F.lit(name).alias("source"), "id", token).dropDuplicates(["id"])
+        tokens = ids if tokens is None else tokens.unionByName(ids)
+    return tokens

@@ -175,3 +175,28 @@ def daily_payout_model(driver_payout: DataFrame, split: dt.date = MODEL_SPLIT) -
                              regParam=0.0).fit(train)
     scored = model.transform(features.where(F.col("date") >= F.lit(split)))
     return scored.select("id", "total_payout", F.col("prediction").alias("predicted"))
+
+
+def region_demand_forecast(orders: DataFrame, start: dt.date, days: int = 14, weeks: int = 12,
+                           fading: float = 0.9) -> DataFrame:
+    """Expected orders per region and day from ``start`` on, learned from the weeks before it.
+
+    A region's level is its mean number of orders a day, each earlier week weighing ``fading``
+    times the next. It is spread over the week as the orders of all regions together are, which
+    is steadier than a region's own few weekdays. ``orders`` has one row per order with ``region_id``
+    and ``day``; regions without recent orders are expected to have none.
+    """
+    weeks_ago = F.floor((F.datediff(F.lit(start), "day") - 1) / 7)
+    past = orders.where(F.col("day") < F.lit(start)).withColumn("age", weeks_ago)
+    weight = F.when(F.col("age") < weeks, F.pow(F.lit(fading), F.col("age"))).otherwise(0.0)
+    total = sum(fading ** age for age in range(weeks))
+    by_weekday = past.groupBy("region_id", F.weekday("day").alias("weekday")).agg(F.sum(weight).alias("orders"))
+    level = by_weekday.groupBy("region_id").agg((F.sum("orders") / total).alias("weekly"))
+    weekdays = by_weekday.groupBy("weekday").agg(F.sum("orders").alias("orders"))
+    shares = weekdays.agg(F.map_from_entries(F.collect_list(F.struct("weekday", "orders"))).alias("m"),
+                          F.sum("orders").alias("all"))  # seven numbers
+    share = F.coalesce(F.try_element_at(shares.select("m").scalar(), F.weekday("day")), F.lit(0.0)) \
+        / F.nullif(shares.select("all").scalar(), F.lit(0.0))
+    dates = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
+    return level.select("region_id", "weekly", F.explode(dates).alias("day")) \
+        .select("region_id", "day", F.coalesce(F.col("weekly") * share, F.lit(0.0)).alias("forecast"))

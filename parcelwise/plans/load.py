@@ -146,6 +146,15 @@ def incremental_load(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_
     return LoadResult(step.target, mark, staged, extracted, inserted)
 
 
+def load_missed(wh: Warehouse, step: LoadStep, src, until: Bound = DEFAULT_UNTIL) -> LoadResult:
+    """Append the rows that earlier loads missed because they arrived after the mark had passed them.
+
+    Reads the whole reporting window instead of starting at the mark; rows whose key is stored
+    stay as they are.
+    """
+    return incremental_load(wh, step, src, until, since=DEFAULT_START)
+
+
 def load_batch(wh: Warehouse, target: str, batch: DataFrame, key: str) -> int:
     """Append the rows of a batch whose keys are new, whatever columns and types it came with; returns their number.
 

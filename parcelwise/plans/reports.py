@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.bounds import DEFAULT_START, Bound, as_date, exclude_values
-from parcelwise.functions.scalar import (localized_name, month_start, order_status_label, payment_mode_label, round_money,
-                                         week_start)
+from parcelwise.functions.scalar import (localized_name, month_start, order_status_label, payment_mode_label,
+                                         round_money, week_start)
 from parcelwise.operators.joins import latest_version, lookup_join
 from parcelwise.plans.costs import allocate_payouts
 from parcelwise.plans.extracts import DEMO_REGIONS, TEST_REGIONS
@@ -389,3 +389,38 @@ def allocated_payouts(sale_order: DataFrame, batches: DataFrame, lines: DataFram
     periods = current_lines_with_batch(lines, batches, ["from_date", "to_date"]).where("total_payout is not null") \
         .groupBy("driver_uid", "from_date", "to_date").agg(F.sum("total_payout").alias("payout"))
     return allocate_payouts(periods, counted_orders(sale_order).withColumn("day", F.to_date("create_date")))
+
+
+def _rider_key(col: str) -> Column:
+    """A rider's business key as both systems spell it; sentinels are no key."""
+    key = F.upper(F.trim(F.col(col)))
+    return F.when(~key.isin("", "NONE"), key)
+
+
+def rider_monthly_scorecard(attendance: DataFrame, payouts: DataFrame, orders: DataFrame,
+                            riders: DataFrame) -> DataFrame:
+    """Attended hours, deliveries and daily payouts per rider and month, under the rider's business key.
+
+    An employee has the key that most of their payouts carry. Rows without a key are left out.
+    """
+    payouts = payouts.dropDuplicates(["id"]).withColumn("rider_key", _rider_key("driver_uid"))
+    employees = payouts.where("rider_key is not null").groupBy("employee_id", "rider_key").agg(
+        F.count("*").alias("payouts")).groupBy("employee_id").agg(
+        F.min(F.struct(-F.col("payouts"), "rider_key")).getField("rider_key").alias("rider_key"))
+    registered = riders.select(F.col("id").alias("rider_id"), _rider_key("rider_key").alias("rider_key"))
+    delivered = orders.where((F.col("draft_order") == F.lit(False)) & (F.col("order_status") == DELIVERED)) \
+        .dropDuplicates(["id"])
+
+    def monthly(rows: DataFrame, date: str, **measures: Column) -> DataFrame:
+        return rows.groupBy("rider_key", month_start(date).alias("month")).agg(
+            *[measure.alias(name) for name, measure in measures.items()])
+
+    parts = [monthly(attendance.dropDuplicates(["id"]).join(employees, "employee_id"), "date",
+                     attended_hours=F.sum("worked_hours")),
+             monthly(delivered.join(registered, "rider_id"), "created_on", deliveries=F.count("*")),
+             monthly(payouts, "date", payout=F.sum("total_payout"))]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return rows.where("rider_key is not null").groupBy("rider_key", "month").agg(
+        F.max("attended_hours").cast("decimal(28,4)").alias("attended_hours"),
+        F.coalesce(F.max("deliveries"), F.lit(0)).alias("deliveries"),
+        F.max("payout").cast("decimal(28,4)").alias("payout"))

@@ -24,6 +24,7 @@ from parcelwise.operators.joins import lookup_join
 from parcelwise.plans.extracts import DEMO_REGIONS
 from parcelwise.plans.reports import reportable_delivery_orders
 from parcelwise.schemas import SOURCE_SCHEMAS
+from parcelwise.session import apply_defaults
 from parcelwise.sources.store import Warehouse
 from parcelwise.streaming import merge
 
@@ -34,6 +35,7 @@ LAST_MOMENT = dt.datetime(9999, 1, 1)
 
 def landed_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``<landing>/<table>/``."""
+    apply_defaults(spark)
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -73,27 +75,8 @@ def delivery_status_counts(spark: SparkSession, landing: str, wh: Warehouse, che
 
 
 def rider_daily_orders(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
-                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep ``rider_daily_orders``: distinct sale orders per rider and day.
-
-    Rows more than ten days older (by ``create_date``) than the newest already seen
-    are beyond the watermark and dropped; a day's count is final once the
-    watermark has passed it.
-    """
-    # event time as a zoned timestamp, which watermarks require; the session zone is UTC
-    so = (landed_stream(spark, landing, "sale_order", files_per_batch)
-          .withColumn("event_time", F.col("create_date").cast("timestamp"))
-          .withWatermark("event_time", RIDER_DAY_LATENESS).dropDuplicatesWithinWatermark(["id"]))
-    rows = so.where(F.col("driver_uid").isNotNull()).select(
-        "id", "driver_uid", F.to_date("create_date").alias("day"))
-    sink = merge.add_counts(wh, "rider_orders_seen", "id", "rider_daily_orders", ["driver_uid", "day"],
-                            "rider_daily_orders")
-    return _run(rows, sink, checkpoint, available_now, "rider_daily_orders")
-
-
-def rider_daily_orders_final(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Append to ``rider_daily_orders_final`` each rider's orders of a day, once that day is final.
+    """Append to ``rider_daily_orders`` each rider's orders of a day, once that day is final.
 
     A day is final when the newest ``create_date`` seen lies ten days behind its end. Stopping
     and restarting closes no day; :func:`end_sale_orders` does.
@@ -103,13 +86,13 @@ def rider_daily_orders_final(spark: SparkSession, landing: str, wh: Warehouse, c
             .select("id", "driver_uid", F.col("create_date").cast("timestamp").alias("event_time"))
             .withWatermark("event_time", RIDER_DAY_LATENESS).dropDuplicatesWithinWatermark(["id"])
             .groupBy("driver_uid", F.window("event_time", "1 day").alias("span")).agg(F.count("*").alias("orders")))
-    append = merge.append_results(wh, "rider_daily_orders_final", "rider_daily_orders_final")
+    append = merge.append_results(wh, "rider_daily_orders", "rider_daily_orders")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         append(batch.where(F.col("driver_uid").isNotNull()).select(
             "driver_uid", F.to_date("span.start").alias("day"), "orders"), batch_id)
 
-    return _run(days, sink, checkpoint, available_now, "rider_daily_orders_final")
+    return _run(days, sink, checkpoint, available_now, "rider_daily_orders")
 
 
 def end_sale_orders(spark: SparkSession, landing: str) -> None:

@@ -1,11 +1,15 @@
 """Approximate and learned outputs against exact answers computed here."""
 
+import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.jobs import reports
+from parcelwise.plans import analytics
+from parcelwise.plans import reports as plans
 from parcelwise.sources.tables import read_table
 
 
@@ -56,3 +60,20 @@ def test_heavy_hitters_cover_every_rider_above_one_percent(spark, data_root):
     exact = {r["driver_uid"]: r["c"] for r in so.groupBy("driver_uid").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[k] >= 0.009 * n and abs(got[k] - exact[k]) <= 0.001 * n for k in got)
+
+
+def test_demand_forecast_beats_last_week_and_ignores_the_future(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    start = dt.date(2025, 6, 16)
+    got = {(r.region_id, r.day): r.forecast for r in reports.region_demand_forecast(spark, folder, start).collect()}
+    orders = plans.counted_orders(read_table(spark, folder, "sale_order")).withColumn("day", F.to_date("create_date"))
+    past = {(r.region_id, r.day): r.forecast for r in
+            analytics.region_demand_forecast(orders.where(F.col("day") < start), start).collect()}
+    assert got == pytest.approx(past)
+    actual = {(r.region_id, r.day): r["count"] for r in orders.groupBy("region_id", "day").count().collect()}
+    assert len(got) == 14 * len({region for region, day in actual if day < start})
+    errors = [[forecast - actual.get((region, day), 0),
+               actual.get((region, day - dt.timedelta(days=7 if day < dt.date(2025, 6, 23) else 14)), 0)
+               - actual.get((region, day), 0)] for (region, day), forecast in got.items()]
+    model, last_week = (sum(e[i] ** 2 for e in errors) for i in (0, 1))
+    assert all(forecast >= 0 for forecast in got.values()) and model < 0.8 * last_week

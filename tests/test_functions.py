@@ -102,7 +102,8 @@ def test_localized_text(spark):
 def test_localized_names_fall_back_to_other_languages(spark):
     cases = {
         '{"en_US": "Food ", "de": "Essen"}': "Food ", '{"en_US": null, "fr": "Repas", "de": "Essen"}': "Essen",
-        '{"en_US": "", "de": 5, "fr": "\\u00e9t\\u00e9"}': "été", '{"en_US": "None"}': None, '{"EN_us": "x", "b": "y"}': "x",
+        '{"en_US": "", "de": 5, "fr": "\\u00e9t\\u00e9"}': "été", '{"en_US": "None"}': None,
+        '{"EN_us": "x", "b": "y"}': "x",
         '{"en_US": "a", "en_US": "b"}': "b", '{"en_US": "a"} x': None, '{"en_US": "a"}, {"en_US": "b"}': None,
         '{"en_US": {"en_US": "a"}}': None, '["a"]': None, '"a"': None, "{bad": None, "": None, None: None, "{}": None}
     df = spark.createDataFrame([(text,) for text in cases], "text string")

@@ -14,7 +14,7 @@ from parcelwise.session import shared_root
 def test_positions_follow_the_order_with_ties_and_nulls(spark):
     rng = random.Random(2)
     rows = [(rng.choice([None, *range(5)]), rng.choice(["b", "a", None]), i) for i in range(500)]
-    expected = sorted(rows, key=lambda r: [(v is None, v or 0) if i != 1 else (v is None, v or "") for i, v in enumerate(r)])
+    expected = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1] is None, r[1] or "", r[2]))
     for parts in (1, 7):  # however the input is stored
         df = spark.createDataFrame(rows, "a int, b string, id int").repartition(parts)
         got = number_rows(df, ["a", "b", "id"]).collect()

@@ -17,14 +17,15 @@ def made_up_periods(size):
     rng = random.Random(4)
     periods = [(rng.choice("abc"), first := rng.randrange(-40, 300), first + rng.choice([0, 1, 6, 7, 30, 365]), i)
                for i in range(size)]
-    return periods + [("a", 5, 5_865_000, -1), ("a", 9, 8, -2), ("b", None, 9, -3), ("b", 9, None, -4), (None, 1, 9, -5)]
+    return [*periods, ("a", 5, 5_865_000, -1), ("a", 9, 8, -2), ("b", None, 9, -3), ("b", 9, None, -4),
+            (None, 1, 9, -5)]
 
 
 def test_blocks_are_few_and_cover_each_period_once(spark):
     periods = spark.createDataFrame(made_up_periods(200), "key string, first int, last int, id int")
     blocks = periods.select("*", F.inline(period_blocks(F.col("first"), F.col("last"))))
     assert blocks.groupBy("id", "power").count().agg(F.max("count")).first()[0] <= 2
-    sizes = {r.id: r.covered for r in blocks.groupBy("id").agg(F.sum(F.expr("pow(2, power)")).alias("covered")).collect()}
+    sizes = dict(blocks.groupBy("id").agg(F.sum(F.expr("pow(2, power)"))).collect())
     assert sizes == {i: last - first + 1 for _, first, last, i in made_up_periods(200)
                      if None not in (first, last) and first <= last}
 

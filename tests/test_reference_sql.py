@@ -27,7 +27,8 @@ def test_job_matches_reference_sql(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["rider_order_costs", "load_sale_orders", "load_batch_payout_details",
                                   "payout_period_overlaps", "quarantine_sale_orders", "late_sale_orders",
-                                  "rider_identity_gaps", "apply_rider_costs"])
+                                  "rider_identity_gaps", "apply_rider_costs", "allocate_payout_costs",
+                                  "attendance_in_order", "rider_monthly_scorecard"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):

@@ -24,9 +24,9 @@ def test_rider_days_are_appended_once_when_final(spark):
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
 
     def run():
-        jobs.rider_daily_orders_final(spark, landing, wh, checkpoint).awaitTermination()
+        jobs.rider_daily_orders(spark, landing, wh, checkpoint).awaitTermination()
         return sorted((r["driver_uid"], r["day"].isoformat(), r["orders"])
-                      for r in wh.read("rider_daily_orders_final").collect())
+                      for r in wh.read("rider_daily_orders").collect())
 
     land(spark, landing, "sale_order", [order(1, "a", 3, 1), order(1, "a", 3, 1), order(2, "a", 3, 1, 0),
                                         order(3, "", 3, 1, 23), order(4, "a", 3, 9)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.bounds import DEFAULT_UNTIL
 from parcelwise.plans import merges
 from parcelwise.plans import warehouse as runs
-from parcelwise.plans.load import LOAD_STEPS, STEPS_BY_TARGET, incremental_load, load_batch
+from parcelwise.plans.load import LOAD_STEPS, STEPS_BY_TARGET, incremental_load, load_batch, load_missed
 from parcelwise.sources.snapshot import export_snapshot, read_snapshots
 from parcelwise.sources.store import Warehouse
 from parcelwise.sources.tables import landed_sources
@@ -220,18 +220,37 @@ def test_failed_snapshot_leaves_the_old_day(spark):
 
 
 def test_batches_with_other_columns_share_a_table_in_any_order(spark):
-    whole = spark.createDataFrame([(1, 2.0, "a"), (2, float("nan"), "b"), (1, 2.0, "a")], "id long, km double, note string")
+    whole = spark.createDataFrame([(1, 2.0, "a"), (2, float("nan"), "b"), (1, 2.0, "a")],
+                                  "id long, km double, note string")
     part = spark.createDataFrame([(3, 2.5, 7), (4, None, None)], "id long, km double, stops int")
     text = spark.createDataFrame([(5, "far"), (1, "known")], "id long, km string")
     tables = []
     for batches in ((whole, part), (part, whole)):
         wh = fresh(spark)
-        assert [load_batch(wh, "t", batch, "id") for batch in batches * 2] == [batches[0].count(), batches[1].count(), 0, 0]
+        new = [load_batch(wh, "t", batch, "id") for batch in batches * 2]
+        assert new == [batches[0].count(), batches[1].count(), 0, 0]
         tables.append(wh.read("t").select("id", "km", "note", "stops"))
         assert load_batch(wh, "t", text, "id") == 1
         assert ("km", "string") in wh.read("t").dtypes
         assert {r.id: r.km for r in wh.read("t").collect()} == {1: "2", 2: None, 3: "2.5", 4: None, 5: "far"}
-    assert tables[0].dtypes == tables[1].dtypes == [("id", "bigint"), ("km", "double"), ("note", "string"), ("stops", "int")]
+    types = [("id", "bigint"), ("km", "double"), ("note", "string"), ("stops", "int")]
+    assert tables[0].dtypes == tables[1].dtypes == types
     rows = [sorted(map(tuple, table.collect()), key=str) for table in tables]
     assert rows[0] == rows[1] == [(1, 2.0, "a", None), (1, 2.0, "a", None), (2, None, "b", None), (3, 2.5, None, 7),
                                   (4, None, None, None)]
+
+
+def test_missed_payouts_complete_the_table(spark, small_dir):
+    src = landed_sources(spark, small_dir)
+    step = STEPS_BY_TARGET["driver_batch_payout_details"]
+    early = src["driver_batch_payout_lines"].where("id % 3 > 0")  # made up: a third of the lines arrives later
+    wh, whole = fresh(spark), fresh(spark)
+    incremental_load(whole, step, src)
+    incremental_load(wh, step, {**src, "driver_batch_payout_lines": early})
+    incremental_load(wh, step, src)  # starts at the mark and misses them
+    before = set(table_rows(wh, step.target))
+    missed = load_missed(wh, step, src)
+    assert missed.rows_inserted > 0 and load_missed(wh, step, src).rows_inserted == 0
+    assert before <= set(table_rows(wh, step.target))
+    ids = lambda w: {r.id for r in w.read(step.target).select("id").collect()}
+    assert ids(wh) == ids(whole)
