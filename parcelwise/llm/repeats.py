@@ -234,10 +234,18 @@ def repeated_spans(texts: DataFrame, repeat: int = REPEAT, crowd: int = CROWD) -
         .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _without(data: bytes, spans: list | None) -> tuple[bytes, list[dict]]:
+def _inside_character(data: bytes, at: int) -> bool:
+    return at < len(data) and data[at] & 0xC0 == 0x80
+
+
+def _without(data: bytes, spans: list | None, whole_characters: bool = False) -> tuple[bytes, list[dict]]:
     """The bytes outside the spans, and the spans merged where they overlap or touch."""
     merged: list[dict] = []
     for start, end in sorted((s["start"], s["end"]) for s in (spans if spans is not None else ())):
+        while whole_characters and start and _inside_character(data, start):
+            start -= 1
+        while whole_characters and _inside_character(data, end):
+            end += 1
         if merged and start <= merged[-1]["end"]:
             merged[-1]["end"] = max(merged[-1]["end"], min(end, len(data)))
         elif start < len(data):
@@ -247,13 +255,14 @@ def _without(data: bytes, spans: list | None) -> tuple[bytes, list[dict]]:
 
 
 def remove_repeats(docs: DataFrame, repeat: int = REPEAT, id_col: str = "doc_id", text_col: str = "text",
-                   other_columns: tuple[str, ...] = ()) -> DataFrame:
+                   other_columns: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """One row per input row: id, `n_bytes`, the `removed` spans in bytes, and the bytes `kept`.
 
     A byte goes if a string of `repeat` bytes that covers it also starts earlier: in a text
     with a smaller id, or before in the same text. Ids are integers; rows without one come
     last and count as one text. Rows repeated under one id are the same place, so they do not
-    remove each other. Null texts are empty. Columns named in `other_columns` are handed on in
+    remove each other. Null texts are empty. With `whole_characters` a character cut in half by a
+    span goes as a whole, so what is kept is valid text. Columns named in `other_columns` are handed on in
     a struct `others`; no other column is read.
     """
     place = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc")
@@ -262,7 +271,7 @@ def remove_repeats(docs: DataFrame, repeat: int = REPEAT, id_col: str = "doc_id"
     @F.pandas_udf("removed array<struct<start:long,end:long>>, kept binary")
     def remove(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, spans in batches:
-            found = [_without(text, s) for text, s in zip(texts, spans, strict=True)]
+            found = [_without(text, s, whole_characters) for text, s in zip(texts, spans, strict=True)]
             yield pd.DataFrame({"removed": [s for _, s in found], "kept": [k for k, _ in found]})
 
     others = [F.struct(*[F.col(c) for c in other_columns]).alias("others")] if other_columns else []

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from parcelwise.llm.common import bounded_batches, whole_text
 
 SAMPLE_ROWS = 4_000  # labelled documents the model is fitted on, at most
-SAMPLE_CHARS = 5_000  # longer documents are left out of that sample
+SAMPLE_CHARS = 20_000  # longer documents are left out of that sample, to bound its size
 SURROUNDINGS = 12  # words on either side of a toxic one that the field learns from
 EVIDENCE = 13.0  # log-odds against chance from which a feature marks tokens as toxic
 KEPT = 100_000  # words that a worker remembers before it starts anew
@@ -142,14 +142,12 @@ class TaggingField:
 
     def tag(self, text: str) -> tuple[float, list[tuple[int, int]]]:
         """The largest marginal of a word, and the offsets of words at one half or more."""
-        scores = np.array(list(map(self.token_score, text.split())))
-        if not len(scores) or scores.max() <= 0:
-            scores = np.zeros(1)  # nothing speaks for a toxic word: the score of a plain one
-        marginals = self._chain(scores + self.bias)
+        scores = list(map(self.token_score, text.split())) or [0.0]  # a text without words scores like a plain one
+        marginals = self._chain(np.array(scores) + self.bias)
         spans = []
         if marginals.max() >= 0.5:
             # str.split() and \s agree on what separates words.
-            spans = [m.span() for m, p in zip(re.finditer(r"\S+", text), marginals, strict=True) if p >= 0.5]
+            spans = [m.span() for m, p in zip(re.finditer(r"\S+", text), marginals) if p >= 0.5]
         return float(marginals.max()), spans
 
     def _chain(self, scores: np.ndarray) -> np.ndarray:
@@ -168,14 +166,14 @@ class TaggingField:
 
 
 def fit_tagger(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id_col: str = "doc_id",
-               text_col: str = "text", label_col: str = "toxic") -> TaggingField:
+               text_col: str = "text", label_col: str = "toxic", sample_chars: int = SAMPLE_CHARS) -> TaggingField:
     """Fit a field on at most `sample_rows` labelled documents, a quarter of them toxic if there are enough.
 
-    The sample is drawn by a hash of the id. Rows without a text or label are not used; without any
+    The sample is drawn by a hash of the id from documents of up to `sample_chars` characters. Rows without a text or label are not used; without any
     toxic document the field finds nothing toxic.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-        .where(F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+        .where(F.col("text").isNotNull() & (F.length("text") <= sample_chars))
     judged = texts.select("id").join(
         labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")), "id")
 
