@@ -81,22 +81,6 @@ def exclude_values(df: DataFrame, col: str, values) -> DataFrame:
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
 
 
-def match_values(df: DataFrame, expected: dict) -> DataFrame:
-    """Keep rows where every listed column equals its value (NULL never matches)."""
-    pred = F.lit(True)
-    for col, value in expected.items():
-        pred = pred & F.col(col).eqNullSafe(F.lit(value)) & F.col(col).isNotNull()
-    return df.filter(pred)
-
-
-def require_not_null(df: DataFrame, cols) -> DataFrame:
-    """Keep rows where every listed column is set."""
-    pred = F.lit(True)
-    for col in cols:
-        pred = pred & F.col(col).isNotNull()
-    return df.filter(pred)
-
-
 def null_placeholders(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Add typed, empty columns to be back-filled later."""
     return df.select("*", *[F.lit(None).cast(t).alias(name) for name, t in types.items()])

@@ -86,18 +86,6 @@ def presence_label(key: Column | str, yes: str = HAS_ORDERS, no: str = NO_ORDERS
     return F.when(key.isNull(), F.lit(no)).otherwise(F.lit(yes))
 
 
-def zero_fill(col: Column | str) -> Column:
-    """``COALESCE(x, 0)`` keeping the column's type."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(col, F.lit(0))
-
-
-def safe_ratio(num: Column, den: Column, on_zero: Column | None = None) -> Column:
-    """``num / den`` with a zero or NULL divisor giving ``on_zero`` (NULL by default)."""
-    fallback = F.lit(None) if on_zero is None else on_zero
-    return F.when(den.isNotNull() & (den != 0), F.try_divide(num, den)).otherwise(fallback)
-
-
 def round_money(col: Column, scale: int = 2, precision: int = 18) -> Column:
     """Round half away from zero to ``scale`` places and store as ``decimal(precision, scale)``."""
     return F.round(col, scale).cast(f"decimal({precision},{scale})")
@@ -112,13 +100,6 @@ def decimal_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("decimal(28,4)"), den.cast("decimal(28,4)"))
 
 
-def calendar_day(ts: Column | str, offset_days: int = 0) -> Column:
-    """Calendar day of a timestamp, optionally shifted back by ``offset_days``."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    day = F.to_date(ts)
-    return F.date_sub(day, offset_days) if offset_days else day
-
-
 def month_start(col: Column | str) -> Column:
     """First day of the month of a date or timestamp."""
     col = F.col(col) if isinstance(col, str) else col

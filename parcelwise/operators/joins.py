@@ -152,8 +152,3 @@ def latest_version(df: DataFrame, key: Iterable[str] | str, order: Iterable[str]
     if count_as:
         select.append(F.col(count_as))
     return out.select(select)
-
-
-def distinct_by_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per key, for tables whose rows equal in the key are exact copies."""
-    return df.dropDuplicates([key])
