@@ -76,11 +76,11 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Digests of every document's piece ids and of the text decoded from them."""
+    """Digests of every document's piece ids, of the text decoded from them, and of the bytes each piece covers."""
     encoded = pieces.encode_pieces(_table(spark, sf_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2("ids_text", 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"), F.xxhash64("starts", "ends").alias("spans_hash"))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
