@@ -1,12 +1,12 @@
 """License notices found by an exact set-similarity join with license templates.
 
 A text block matches a template when it holds at least `containment` of the template's
-distinct words. Blocks are the lines, and around each of the template's rare words as many
-words to both sides as the template has, so a notice may be wrapped at any width. Words are ordered by how many documents of the whole
-collection hold them, rarest first. A matching block must share one of the template's
-first words in that order (prefix filter), be long enough (length filter), and have
-enough words left behind the first shared one (positional filter); only such pairs are
-verified. Plain license names are located word by word besides.
+distinct words. Around each of a template's rare words lies a block of as many words to
+both sides as the template has, so a notice may be wrapped at any width. Words are ordered
+by how many documents of the whole collection hold them, rarest first. A matching block
+must share one of the template's first words in that order (prefix filter), be long enough
+(length filter), and hold enough words that come later in that order than the shared one
+(positional filter); only such pairs are verified. Plain license names are located word by word besides.
 """
 
 from __future__ import annotations
@@ -62,26 +62,23 @@ def template_matches(texts: DataFrame, frequencies: dict[str, int], templates=TE
     A matching run of words no longer than the template holds one of the template's first
     words in order of frequency, so it lies in the block around that word.
     """
+    def rank(word: str) -> tuple[int, str]:
+        return frequencies.get(word, 0), word
+
+    vocabulary = sorted({w for _, template in templates for w in template.split()}, key=rank)
     rows, leads = [], set()
     for label, template in templates:
-        ordered = sorted(set(template.split()), key=lambda w: (frequencies.get(w, 0), w))
+        ordered = sorted(set(template.split()), key=rank)
         needed = math.ceil(containment * len(ordered) - 1e-9)
-        for at, word in enumerate(ordered[: len(ordered) - needed + 1]):
-            rows.append((word, at, label, ordered, needed, len(template.split())))
+        for word in ordered[: len(ordered) - needed + 1]:
+            later = vocabulary[vocabulary.index(word) + 1:]
+            rows.append((word, later, label, ordered, needed, len(template.split())))
             leads.add(word)
     # The templates are a fixed list, so this side of the join is small whatever the input.
     prefixes = F.broadcast(texts.sparkSession.createDataFrame(
-        rows, "lead string, at int, label string, template array<string>, needed int, reach int"))
-    lead_words = F.array(*[F.lit(w) for w in sorted(leads)])
+        rows, "lead string, later array<string>, label string, template array<string>, needed int, reach int"))
     screen = "(^|(?<=[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]))(" + "|".join(sorted(leads)) + \
         ")($|[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F])"
-    screened = texts.where(F.col("text").rlike(screen))
-    lines = screened.select("id", F.explode(F.split("text", "\n")).alias("block")) \
-        .where(F.col("block").rlike(screen)) \
-        .select("id", F.array_distinct(matches(F.col("block"), WORD)).alias("words")) \
-        .select("id", "words", F.explode(F.array_intersect("words", lead_words)).alias("lead")) \
-        .join(prefixes, "lead")
-
     longest = max((len(template.split()) for _, template in templates), default=0)
 
     def surroundings(words: Column) -> Column:
@@ -91,16 +88,14 @@ def template_matches(texts: DataFrame, frequencies: dict[str, int], templates=TE
             words[i].alias("lead"), F.slice(words, F.greatest(i - longest, F.lit(0)) + 1, F.least(i, F.lit(longest)))
             .alias("before"), F.slice(words, i + 1, longest + 1).alias("behind")))
 
-    # A text of one line is a block already.
-    wrapped = screened.where(F.contains("text", F.lit("\n"))) \
+    pairs = texts.where(F.col("text").rlike(screen)) \
         .select("id", F.explode(bind(matches(F.col("text"), WORD), surroundings)).alias("near")) \
         .select("id", "near.*").join(prefixes, "lead") \
         .withColumn("words", F.array_distinct(F.concat(
             F.slice("before", F.greatest(F.size("before") - F.col("reach"), F.lit(0)) + 1, F.col("reach")),
-            F.slice("behind", F.lit(1), F.col("reach") + 1))))
-    columns = ["id", "label", "template", "needed", "at", "words"]
-    pairs = lines.select(columns).union(wrapped.select(columns)) \
-        .where((F.size("words") >= F.col("needed")) & (F.size("template") - F.col("at") >= F.col("needed")))
+            F.slice("behind", F.lit(1), F.col("reach") + 1)))) \
+        .where(F.size("words") >= F.col("needed")) \
+        .where(F.size(F.array_intersect("words", "later")) >= F.col("needed") - 1)
     shared = F.size(F.array_intersect("words", "template"))
     return pairs.where(shared >= F.col("needed")) \
         .select("id", "label", (shared / F.size("template")).alias("containment"))
