@@ -68,7 +68,7 @@ def refresh_costs(wh: Warehouse, since: Bound = None, start: Bound = DEFAULT_STA
     staged_costs = wh.stage(ORDER_COSTS, order_costs, "replace", observe={"rows": F.count(F.lit(1))})
     # the write-back reads the staged rows instead of recomputing the range join
     costed = wh.spark.read.parquet(f"{wh.root}/{staged_costs.folder}")
-    staged_orders = _write_back_costs(wh, costed, since)
+    staged_orders = write_back_costs(wh, costed, since)
     rates = costs.rider_avg_cost(details)
     staged_rates = wh.stage(RIDER_RATES, rates, "replace", observe={"rows": F.count(F.lit(1))})
     rated = wh.spark.read.parquet(f"{wh.root}/{staged_rates.folder}")
@@ -86,7 +86,7 @@ def refresh_costs(wh: Warehouse, since: Bound = None, start: Bound = DEFAULT_STA
     return CostRefresh(version, affected)
 
 
-def _write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound) -> list:
+def write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound) -> list:
     """Stage sale orders with the new costs, rewriting only folders that can hold changed rows.
 
     Only orders created after ``since`` take new costs. A folder whose recorded latest

@@ -73,6 +73,19 @@ def test_rider_rates(spark, details):
     assert got == {"R1": (5.0, 25.0), "R2": (None, 20.0), "R3": (25.13, None), "R9": (9.99, 9.99)}
 
 
+def test_second_run_writes_costs_to_newer_orders_only(spark, small_dir, monkeypatch):
+    sizes, apply_order_costs = [], costs.apply_order_costs
+
+    def counted(orders, *args, **options):
+        sizes.append(orders.count())
+        return apply_order_costs(orders, *args, **options)
+
+    monkeypatch.setattr(costs, "apply_order_costs", counted)
+    warehouse.restate_order_costs(spark, small_dir)
+    first, second, restated = sizes
+    assert 0 < restated - first <= second < restated
+
+
 def test_restated_costs_are_those_of_a_single_late_run(spark, small_dir):
     restated = warehouse.restate_order_costs(spark, small_dir).toPandas()
     assert restated["id"].is_unique and 0 < restated["changed"].sum() < len(restated)
