op4_repeated_passages: build suffix arrays only from places where a maximal repeat can start

Symptom: Comparing segments that share an anchor took half of the task time of the whole query.
Evidence: Over 0.51 GB of documents that stage took 225 of some 450 task seconds, nearly all in Python, where every suffix was copied, sorted and compared with its neighbour. In a sample, 85 % of the windows stood only once.
Fix: A window that stands once, or always after the same byte, starts no maximal repeat, so its suffix is no longer put into the suffix array. The maximal repeats found are the same.
Effect: at 0.6 GB of input CPU 1566 -> 1026 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 17470 -> 13434 s, shuffle 61.49 -> 61.49 GB, spill 0.00 -> 0.00 GB, read 21.86 -> 21.86 GB, longest task 63 -> 46 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 420 -> 413 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -84,12 +84,32 @@ def segments(texts: list[bytes], repeat: int = REPEAT) -> pd.DataFrame:
                          "tied": ties[ends] > ties[cuts]})
 
 
+def _repeat_starts(strings: list[bytes], repeat: int) -> set[bytes]:
+    """The windows that stand after different bytes, or at the start of one string and elsewhere too.
+
+    Maximal repeats start with these. A window that stands once, or always after the same byte, starts none.
+    """
+    before: dict[bytes, int] = {}
+    starts: set[bytes] = set()
+    for k, s in enumerate(strings):
+        last = ~k  # unlike any byte and any other string's start
+        for i in range(len(s) - repeat + 1):
+            window = s[i:i + repeat]
+            if before.setdefault(window, last) != last:
+                starts.add(window)
+            last = s[i]
+    return starts
+
+
 def maximal_repeats(strings: list[bytes], repeat: int = REPEAT) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """(length, occurrences) of each maximal repeat of at least `repeat` bytes.
 
-    Occurrences are pairs of string number and offset, all of them, in no order.
+    Occurrences are pairs of string number and offset, all of them, in no order. The suffix
+    array holds only suffixes with which a maximal repeat can start.
     """
-    suffixes = sorted((s[i:], k, i) for k, s in enumerate(strings) for i in range(len(s) - repeat + 1))
+    starts = _repeat_starts(strings, repeat)
+    suffixes = sorted((s[i:], k, i) for k, s in enumerate(strings) for i in range(len(s) - repeat + 1)
+                      if s[i:i + repeat] in starts) if starts else []
 
     def common(a: bytes, b: bytes) -> int:
         if a[:repeat] != b[:repeat]:

@@ -74,6 +74,18 @@ def repeats(rows, size=100):
     return out
 
 
+def maximal_repeats(strings, size):
+    """{(length, places)} of the strings of at least `size` bytes that no byte before or after all of them extends."""
+    places = {}
+    for k, s in enumerate(strings):
+        for i in range(len(s)):
+            for end in range(i + size, len(s) + 1):
+                places.setdefault(s[i:end], []).append((k, i))
+    return {(len(part), tuple(at)) for part, at in places.items()
+            if len({strings[k][i - 1] if i else (k,) for k, i in at}) > 1
+            and len({(strings[k] + bytes(1))[i + len(part)] or (k,) for k, i in at}) > 1}
+
+
 def licenses(text):
     tokens = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
     found = [(i, label) for name, label in (("mit license", "mit"), ("apache license", "apache"),
