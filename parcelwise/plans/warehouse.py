@@ -123,18 +123,21 @@ def restate_order_costs(wh: Warehouse) -> DataFrame:
 
     An order's costs are written once, after its load, and go out of date when payouts
     arrive later. Orders without a row in the cost table keep what they have. Returns one
-    row per order id with its costs before and after.
+    row per order id with its costs before and after. The files written also hold the costs
+    before, which are no columns of the table, so the report reads them there instead of
+    joining all orders again.
     """
     before = wh.read("sale_orders").withColumns({
         "old_actual": F.col("actual_order_cost"), "old_estimate": F.col("estimated_order_cost")})
     restated = costs.apply_order_costs(before, wh.read(ORDER_COSTS), None)
-    staged = wh.stage("sale_orders", restated, "replace", drop=["old_actual", "old_estimate"],
-                      observe={"latest": F.max("create_date")})
+    staged = wh.stage("sale_orders", restated, "replace", observe={"latest": F.max("create_date")})
+    staged.schema_json = restated.drop("old_actual", "old_estimate").schema.json()
     record_latest(staged)
     wh.commit([staged])
     changed = ~(F.col("old_actual").eqNullSafe(F.col("new_actual"))
                 & F.col("old_estimate").eqNullSafe(F.col("new_estimate")))
-    return restated.select(
+    written = wh.spark.read.schema(restated.schema).parquet(f"{wh.root}/{staged.folder}")
+    return written.select(
         "id", "old_actual", "old_estimate", F.col("actual_order_cost").alias("new_actual"),
         F.col("estimated_order_cost").alias("new_estimate")).dropDuplicates(["id"]).withColumn("changed", changed)
 

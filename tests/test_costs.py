@@ -1,12 +1,15 @@
 """Order costs, rider rates and their write-backs against figures worked out by hand."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
 
 from parcelwise.jobs import warehouse
 from parcelwise.plans import costs
+from parcelwise.plans import warehouse as runs
+from parcelwise.sources.store import Warehouse
 from tests.compare import assert_same_rows, duckdb_views
 
 START, UNTIL = dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 31)
@@ -113,3 +116,23 @@ def test_customer_margins(spark, small_dir):
               AS estimated_order_cost FROM costed) c USING (id)
         LEFT JOIN res_partner p ON p.id = o.partner_id GROUP BY ALL""").df()
     assert_same_rows(got, expected[list(got.columns)])
+
+
+def test_restatement_reports_from_the_rows_it_wrote(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    day = dt.datetime(2025, 3, 1)
+    wh.replace("sale_orders", spark.createDataFrame(
+        [(1, "a", day, 1, 2), (1, "a", day, 1, 2), (2, None, day, None, 3), (3, "b", None, None, None),
+         (None, "a", day, 5, 5), (4, "b", day, 7, 8)],
+        "id long, driver_uid string, create_date timestamp_ntz, actual_order_cost int, estimated_order_cost int"))
+    wh.replace(runs.ORDER_COSTS, spark.createDataFrame(
+        [(1, "a", 4, 2), (2, None, 9, 9), (3, "b", None, 6), (4, "b", 7, 8)],
+        "order_id long, rider_id string, actual_order_cost int, estimate_order_cost int"))
+    columns = wh.read("sale_orders").columns
+    report = runs.restate_order_costs(wh)
+    assert sorted(map(tuple, report.collect()), key=str) == [
+        (1, 1, 2, 4, 2, True), (2, None, 3, None, 3, False), (3, None, None, None, 6, True), (4, 7, 8, 7, 8, False),
+        (None, 5, 5, 5, 5, False)]
+    assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+    assert wh.read("sale_orders").columns == columns and wh.read("sale_orders").count() == 6
+    assert not any(row["changed"] for row in runs.restate_order_costs(wh).collect())
