@@ -93,7 +93,8 @@ def write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound) -> list:
     ``create_date`` is not after ``since`` keeps every row as it is, so it stays in
     place. The folders that are rewritten are split into the rows up to ``since``,
     which no later write-back touches again, and the newer rows. Each write-back
-    therefore costs about what the last runs appended, not the whole table.
+    therefore costs about what the last runs appended, not the whole table. If all newer
+    rows have their new costs already, as when a run is repeated, every folder stays in place.
     Returns the staged folders; the last one holds the updated rows.
     """
     since_ts = as_timestamp(since)
@@ -108,13 +109,21 @@ def write_back_costs(wh: Warehouse, costed: DataFrame, since: Bound) -> list:
                if "latest" not in st or (recorded_latest(st) or since_ts) > since_ts]
     part = wh.read_folders("sale_orders", changed)
     newer_cond = F.col("create_date") > F.lit(since_ts).cast("timestamp_ntz")
+    before = part.where(newer_cond).withColumns({
+        "__actual": F.col("actual_order_cost"), "__estimate": F.col("estimated_order_cost")})
+    same = F.col("__actual").eqNullSafe(F.col("actual_order_cost")) \
+        & F.col("__estimate").eqNullSafe(F.col("estimated_order_cost"))
+    updated = costs.apply_order_costs(before, costed, since_ts, flag="__updated")
+    newer = wh.stage("sale_orders", updated, "append", drop=["__updated", "__actual", "__estimate"],
+                     observe={**observe, "changed": F.count_if(~same)})
+    if not newer.metrics["changed"]:
+        newer.mode = "keep"
+        return [newer]
+    record_latest(newer)
     older = wh.stage("sale_orders", part.where(~newer_cond | F.col("create_date").isNull()), "swap",
                      observe={"latest": F.max("create_date")})
     older.replaces = changed
     record_latest(older)
-    updated = costs.apply_order_costs(part.where(newer_cond), costed, since_ts, flag="__updated")
-    newer = wh.stage("sale_orders", updated, "append", drop=["__updated"], observe=observe)
-    record_latest(newer)
     return [older, newer]
 
 

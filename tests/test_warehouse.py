@@ -60,11 +60,35 @@ def test_second_run_changes_nothing(spark, small_dir):
     wh = fresh(spark)
     runs.refresh_warehouse(wh, src)
     before = {t: table_rows(wh, t) for t in wh.state()["tables"]}
+    folders = wh.folders("sale_orders")
     report = runs.refresh_warehouse(wh, src)
     assert all(r.rows_inserted == 0 for r in report.loads)
+    assert wh.folders("sale_orders") == folders  # no order was written again
     assert {t: table_rows(wh, t) for t in wh.state()["tables"]} == before
 
 
+def test_cost_write_back_rewrites_orders_only_if_a_cost_changes(spark):
+    wh, since = fresh(spark), dt.datetime(2025, 3, 1)
+    early, late = since - dt.timedelta(days=1), since + dt.timedelta(milliseconds=5)
+    orders = [(1, "a", early, 1, 1), (2, "a", late, 2, None), (2, "a", late, 2, None), (3, None, late, None, None),
+              (None, "b", None, 4, 4)]
+    wh.append("sale_orders", spark.createDataFrame(
+        orders, "id long, driver_uid string, create_date timestamp_ntz, actual_order_cost int, estimated_order_cost int"))
+    stored = wh.folders("sale_orders")
+
+    def write_back(*costed):
+        staged = runs.write_back_costs(wh, spark.createDataFrame(
+            costed, "order_id long, rider_id string, actual_order_cost int, estimate_order_cost int"), since)
+        wh.commit(staged)
+        return staged[-1].metrics["updated"]
+
+    assert write_back((1, "a", 9, 9), (2, "a", 2, None), (3, None, 9, 9)) == 2
+    assert wh.folders("sale_orders") == stored
+    assert write_back((1, "a", 9, 9), (2, "a", 2, 5)) == 2
+    assert table_rows(wh, "sale_orders") == sorted(
+        [orders[0], (2, "a", late, 2, 5), (2, "a", late, 2, 5), *orders[3:]], key=str)
+
+
 def test_cost_write_back_leaves_older_folders_in_place(spark, small_dir):
     src = landed_sources(spark, small_dir)
     wh = fresh(spark)
